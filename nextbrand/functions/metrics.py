@@ -72,10 +72,12 @@ def exact_auc(
     score: str = "score",
     groups: list[str] | None = None,
     buckets: int = AUC_BUCKETS,
+    threshold: float | None = None,
 ) -> DataFrame:
     """positives, negatives and exact ROC-AUC (ties half) per group; AUC NULL with one class.
 
-    Rows with a NULL label or score are ignored.
+    With ``threshold``, also tp, fp, fn, tn of the predictions ``score > threshold``,
+    from the same aggregation. Rows with a NULL label or score are ignored.
     """
     groups = groups or []
     rows = df.where(F.col(label).isNotNull() & F.col(score).isNotNull())
@@ -89,10 +91,20 @@ def exact_auc(
     below = per_score.join(offsets, [*groups, "_b"], "inner").withColumn(
         "_below", F.col("_off") + F.coalesce(F.sum("_neg").over(earlier_scores), F.lit(0))
     )
+    extra = []
+    if threshold is not None:
+        above = F.col(score) > F.lit(threshold)
+        extra = [
+            F.sum(F.when(above, F.col("_pos")).otherwise(0)).alias("tp"),
+            F.sum(F.when(above, F.col("_neg")).otherwise(0)).alias("fp"),
+            F.sum(F.when(above, 0).otherwise(F.col("_pos"))).alias("fn"),
+            F.sum(F.when(above, 0).otherwise(F.col("_neg"))).alias("tn"),
+        ]
     agg = below.groupBy(*groups).agg(
         F.sum("_pos").alias("positives"),
         F.sum("_neg").alias("negatives"),
         F.sum(F.col("_pos").cast("double") * (F.col("_below") + F.col("_neg") / 2.0)).alias("_wins"),
+        *extra,
     )
     pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")
     return agg.select(
@@ -100,6 +112,7 @@ def exact_auc(
         "positives",
         "negatives",
         F.when(pairs > 0, F.col("_wins") / pairs).alias("roc_auc"),
+        *[c for c in ("tp", "fp", "fn", "tn") if threshold is not None],
     )
 
 

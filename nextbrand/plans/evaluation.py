@@ -80,17 +80,13 @@ def weighted_log_loss(spark: SparkSession, folder: str, config: Config = DEFAULT
 def split_auc_report(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Rows, positives, exact AUC and hard-label AUC per split, from one scoring pass."""
     scored = scored_splits(spark, folder, config)
-    auc = mx.exact_auc(scored, groups=["split"])
-    counts = mx.confusion_counts(scored, groups=["split"]).select(
-        "split",
-        mx.hard_label_auc_from_counts(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn")).alias("hard_label_auc"),
-    )
-    return auc.join(counts, "split").select(
+    agg = mx.exact_auc(scored, groups=["split"], threshold=config.threshold)
+    return agg.select(
         "split",
         (F.col("positives") + F.col("negatives")).alias("rows"),
         "positives",
         "roc_auc",
-        "hard_label_auc",
+        mx.hard_label_auc_from_counts(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn")).alias("hard_label_auc"),
     )
 
 
