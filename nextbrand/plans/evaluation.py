@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nextbrand.config import DEFAULT, Config
 from nextbrand.functions import metrics as mx
 from nextbrand.operators import sequences as sq
-from nextbrand.plans.common import labelled_training_table, stored_training_table, tables
+from nextbrand.plans.common import SPLIT_CTE, labelled_training_table, stored_training_table, tables
 
 
 def history_score_column(targets: list[str]) -> F.Column:
@@ -101,3 +101,82 @@ def roc_auc_by_country(spark: SparkSession, folder: str, config: Config = DEFAUL
     return auc.select(
         "country", (F.col("positives") + F.col("negatives")).alias("rows"), "positives", "roc_auc"
     )
+
+
+# DuckDB checks of the jobs above (default configuration). The history score
+# counts brand list elements that are target brands.
+
+_SCORED_CTE = (
+    SPLIT_CTE
+    + """,
+hits AS (
+  SELECT l.user_id, count(t.brand) AS h
+  FROM labelled l, unnest(l.brand) AS x(b) LEFT JOIN target_brands t ON x.b = t.brand
+  GROUP BY l.user_id
+),
+scored AS (
+  SELECT l.*, coalesce(hits.h, 0) / len(l.brand) AS score,
+         CAST(coalesce(hits.h, 0) / len(l.brand) > 0.5 AS INTEGER) AS prediction
+  FROM labelled l LEFT JOIN hits ON l.user_id = hits.user_id
+),
+test AS (SELECT * FROM scored WHERE split = 'test'),
+cm AS (
+  SELECT count_if(target = 1 AND prediction = 1) AS tp, count_if(target = 0 AND prediction = 1) AS fp,
+         count_if(target = 1 AND prediction = 0) AS fn, count_if(target = 0 AND prediction = 0) AS tn FROM test
+)"""
+)
+
+BASELINE_HISTORY_SCORE_SQL = f"WITH {_SCORED_CTE} SELECT user_id, target, score, prediction FROM scored"
+
+CONFUSION_COUNTS_SQL = f"WITH {_SCORED_CTE} SELECT tp, fp, fn, tn FROM cm"
+
+HARD_LABEL_AUC_SQL = f"""WITH {_SCORED_CTE}
+SELECT CASE WHEN tp + fn > 0 AND tn + fp > 0 THEN (tp / (tp + fn) + tn / (tn + fp)) / 2 END AS hard_label_auc FROM cm"""
+
+CLASSIFICATION_METRICS_SQL = f"""WITH {_SCORED_CTE}
+SELECT coalesce((tp + tn) / nullif(tp + fp + fn + tn, 0), 0) AS accuracy,
+       coalesce(tp / nullif(tp + fp, 0), 0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
+       coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1_score FROM cm"""
+
+# Exact AUC by brute force over all positive/negative pairs.
+ROC_AUC_SQL = f"""WITH {_SCORED_CTE},
+p AS (SELECT score FROM test WHERE target = 1), n AS (SELECT score FROM test WHERE target = 0)
+SELECT (SELECT count(*) FROM p) AS positives, (SELECT count(*) FROM n) AS negatives,
+       (SELECT sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0 END)
+          / nullif((SELECT count(*) FROM p) * (SELECT count(*) FROM n), 0) FROM p, n) AS roc_auc"""
+
+SPLIT_AUC_REPORT_SQL = f"""WITH {_SCORED_CTE},
+pairs AS (
+  SELECT a.split, sum(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0 END) AS wins
+  FROM scored a JOIN scored b ON a.split = b.split AND a.target = 1 AND b.target = 0 GROUP BY a.split
+),
+c AS (
+  SELECT split, count(*) AS rows, sum(target) AS positives,
+         count_if(target = 1 AND prediction = 1) AS tp, count_if(target = 0 AND prediction = 1) AS fp,
+         count_if(target = 1 AND prediction = 0) AS fn, count_if(target = 0 AND prediction = 0) AS tn
+  FROM scored GROUP BY split
+)
+SELECT c.split, c.rows, CAST(c.positives AS BIGINT) AS positives,
+       pairs.wins / nullif(c.positives * (c.rows - c.positives), 0) AS roc_auc,
+       CASE WHEN tp + fn > 0 AND tn + fp > 0 THEN (tp / (tp + fn) + tn / (tn + fp)) / 2 END AS hard_label_auc
+FROM c LEFT JOIN pairs ON c.split = pairs.split"""
+
+ROC_AUC_BY_COUNTRY_SQL = f"""WITH {_SCORED_CTE},
+pairs AS (
+  SELECT a.country, sum(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0 END) AS wins
+  FROM test a JOIN test b ON a.country = b.country AND a.target = 1 AND b.target = 0 GROUP BY a.country
+),
+c AS (SELECT country, count(*) AS rows, sum(target) AS positives FROM test GROUP BY country)
+SELECT c.country, c.rows, CAST(c.positives AS BIGINT) AS positives,
+       pairs.wins / nullif(c.positives * (c.rows - c.positives), 0) AS roc_auc
+FROM c LEFT JOIN pairs ON c.country = pairs.country"""
+
+WEIGHTED_LOG_LOSS_SQL = f"""WITH {_SCORED_CTE},
+w AS (SELECT target, sqrt(max(count(*)) OVER () / count(*)) AS weight FROM test GROUP BY target),
+l AS (
+  SELECT t.target, w.weight,
+         CASE WHEN t.target = 1 THEN -ln(least(greatest(t.score, 1e-15), 1 - 1e-15))
+              ELSE -ln(1 - least(greatest(t.score, 1e-15), 1 - 1e-15)) END AS loss
+  FROM test t JOIN w ON t.target = w.target
+)
+SELECT sum(weight * loss) / sum(weight) AS log_loss, avg(loss) AS unweighted_log_loss FROM l"""

@@ -9,7 +9,7 @@ from nextbrand.config import DEFAULT, Config
 from nextbrand.operators import items as it
 from nextbrand.operators import quality as qu
 from nextbrand.operators import sequences as sq
-from nextbrand.plans.common import log, stored_training_table, tables
+from nextbrand.plans.common import KEPT_ITEMS_CTE, TRAINING_TABLE_CTE, log, stored_training_table, tables
 from nextbrand.runtime import fresh_folder, membership
 
 
@@ -129,3 +129,64 @@ def quarantine_bad_items(spark: SparkSession, folder: str, config: Config = DEFA
         f"{root}/quarantine"
     )
     return classified.select(F.col("id").alias("item_id"), "disposition")
+
+
+# DuckDB checks of the jobs above (default configuration).
+
+_ENRICHED_SELECT = """SELECT k.id AS item_id, k.user_id, k.product_id, k.created_at AS purchased_at,
+       u.created_at AS user_created_at, u.gender, u.age, u.country, u.city,
+       p.brand, p.category, p.department, p.retail_price
+FROM kept k LEFT JOIN shop_users u ON k.user_id = u.id LEFT JOIN catalog_products p ON k.product_id = p.id"""
+
+STATUS_FILTER_SQL = f"WITH {KEPT_ITEMS_CTE} SELECT * FROM kept"
+
+PURCHASES_ENRICHED_SQL = f"WITH {KEPT_ITEMS_CTE} {_ENRICHED_SELECT}"
+
+PURCHASES_PREVIEW_SQL = (
+    f"WITH {KEPT_ITEMS_CTE}, e AS ({_ENRICHED_SELECT}) SELECT * FROM e "
+    "ORDER BY user_id NULLS FIRST, purchased_at NULLS FIRST, item_id LIMIT 5"
+)
+
+NULL_FILL_SQL = f"""WITH {KEPT_ITEMS_CTE}, e AS ({_ENRICHED_SELECT})
+SELECT item_id, user_id, product_id, purchased_at, user_created_at, coalesce(gender, 'NA') AS gender, age,
+       coalesce(country, 'NA') AS country, coalesce(city, 'NA') AS city, coalesce(brand, 'NA') AS brand,
+       coalesce(category, 'NA') AS category, coalesce(department, 'NA') AS department, retail_price
+FROM e"""
+
+PURCHASE_COUNTS_SQL = f"""WITH {KEPT_ITEMS_CTE}
+SELECT k.user_id, count(*) AS n_purchases FROM kept k JOIN shop_users u ON k.user_id = u.id GROUP BY k.user_id"""
+
+REPEAT_BUYERS_SQL = f"""WITH {KEPT_ITEMS_CTE}, e AS ({_ENRICHED_SELECT}),
+c AS (SELECT k.user_id, count(*) AS n FROM kept k JOIN shop_users u ON k.user_id = u.id GROUP BY k.user_id)
+SELECT e.item_id, e.user_id, e.brand, e.category, e.department, e.purchased_at, c.n AS n_purchases
+FROM e JOIN c ON e.user_id = c.user_id WHERE c.n >= 2"""
+
+PURCHASE_SEQUENCES_SQL = f"""WITH {TRAINING_TABLE_CTE}
+SELECT user_id, n AS n_purchases, b AS brand, d AS department, c AS category FROM seq"""
+
+LAST_PURCHASE_LABEL_SQL = f"WITH {TRAINING_TABLE_CTE} SELECT user_id, last_brand, target FROM training"
+
+HISTORY_WITHOUT_LAST_SQL = f"WITH {TRAINING_TABLE_CTE} SELECT user_id, brand, department, category FROM training"
+
+TRAINING_TABLE_SQL = f"""WITH {TRAINING_TABLE_CTE}
+SELECT user_id, gender, country, city, age, brand, department, category, target FROM training"""
+
+HISTORY_STRINGS_SQL = f"""WITH {TRAINING_TABLE_CTE}
+SELECT user_id, array_to_string(brand, ';') AS brand, array_to_string(department, ';') AS department,
+       array_to_string(category, ';') AS category,
+       len(list_filter(list_concat(brand, department, category), lambda x: contains(x, ';'))) > 0 AS has_delimiter,
+       target
+FROM training"""
+
+DEDUPE_ORDER_ITEMS_SQL = """SELECT id, any_value(order_id) AS order_id, any_value(user_id) AS user_id,
+       any_value(product_id) AS product_id, any_value(status) AS status, any_value(created_at) AS created_at,
+       any_value(shipped_at) AS shipped_at, any_value(delivered_at) AS delivered_at,
+       any_value(returned_at) AS returned_at, any_value(sale_price) AS sale_price, count(*) AS copies
+FROM order_items GROUP BY id"""
+
+QUARANTINE_BAD_ITEMS_SQL = """WITH d AS (SELECT DISTINCT * FROM order_items)
+SELECT d.id AS item_id,
+       CASE WHEN d.status IS NULL THEN 'null_status' WHEN d.status = 'Cancelled' THEN 'cancelled'
+            WHEN d.user_id IS NULL THEN 'null_user' WHEN u.id IS NULL THEN 'unknown_user'
+            ELSE 'accepted' END AS disposition
+FROM d LEFT JOIN shop_users u ON d.user_id = u.id"""

@@ -10,7 +10,14 @@ from nextbrand.operators import items as it
 from nextbrand.operators import quality as qu
 from nextbrand.operators import sequences as sq
 from nextbrand.plans import extract
-from nextbrand.plans.common import labelled_training_table, stored_training_table, tables
+from nextbrand.plans.common import (
+    KEPT_ITEMS_CTE,
+    SPLIT_CTE,
+    TRAINING_TABLE_CTE,
+    labelled_training_table,
+    stored_training_table,
+    tables,
+)
 
 QUANTILE_LEVELS = [0.5, 0.9, 0.99, 0.999]
 
@@ -133,3 +140,84 @@ def stage_row_counts(spark: SparkSession, folder: str, config: Config = DEFAULT)
         .unionByName(long(known, ["known_buyer_items", "repeat_buyer_items"]))
         .unionByName(long(split_counts, ["customers", "positives", "train", "validation", "test"]))
     )
+
+
+# DuckDB checks of the jobs above (default configuration).
+
+INPUT_QUALITY_REPORT_SQL = """WITH d AS (SELECT DISTINCT * FROM order_items),
+r AS (
+  SELECT d.*, u.id AS uid, u.created_at AS signup, p.id AS pid
+  FROM d LEFT JOIN shop_users u ON d.user_id = u.id LEFT JOIN catalog_products p ON d.product_id = p.id
+)
+SELECT 'repeated_rows' AS "check", (SELECT count(*) FROM order_items) - (SELECT count(*) FROM d) AS rows
+UNION ALL SELECT 'null_user', count_if(user_id IS NULL) FROM r
+UNION ALL SELECT 'unknown_user', count_if(user_id IS NOT NULL AND uid IS NULL) FROM r
+UNION ALL SELECT 'null_product', count_if(product_id IS NULL) FROM r
+UNION ALL SELECT 'unknown_product', count_if(product_id IS NOT NULL AND pid IS NULL) FROM r
+UNION ALL SELECT 'null_status', count_if(status IS NULL) FROM r
+UNION ALL SELECT 'cancelled', count_if(status = 'Cancelled') FROM r
+UNION ALL SELECT 'cancelled_variant', count_if(status <> 'Cancelled' AND lower(trim(status)) = 'cancelled') FROM r
+UNION ALL SELECT 'null_created_at', count_if(created_at IS NULL) FROM r
+UNION ALL SELECT 'before_signup', count_if(created_at < signup) FROM r
+UNION ALL SELECT 'delimiter_in_catalog',
+  count_if(contains(brand, ';') OR contains(department, ';') OR contains(category, ';')) FROM catalog_products"""
+
+ORPHAN_ITEMS_SQL = """WITH d AS (SELECT DISTINCT id, user_id, product_id FROM order_items),
+r AS (
+  SELECT d.*, d.user_id IS NOT NULL AND u.id IS NULL AS lu, d.product_id IS NOT NULL AND p.id IS NULL AS lp
+  FROM d LEFT JOIN shop_users u ON d.user_id = u.id LEFT JOIN catalog_products p ON d.product_id = p.id
+)
+SELECT id AS item_id, user_id, product_id,
+       CASE WHEN lu AND lp THEN 'both' WHEN lu THEN 'user' ELSE 'product' END AS missing
+FROM r WHERE lu OR lp"""
+
+PURCHASES_BEFORE_SIGNUP_SQL = f"""WITH {KEPT_ITEMS_CTE}
+SELECT k.id AS item_id, k.user_id, k.created_at AS purchased_at, u.created_at AS user_created_at
+FROM kept k JOIN shop_users u ON k.user_id = u.id WHERE k.created_at < u.created_at"""
+
+BRAND_POPULARITY_SQL = f"""WITH {KEPT_ITEMS_CTE},
+e AS (SELECT k.user_id, coalesce(p.brand, 'NA') AS brand FROM kept k LEFT JOIN catalog_products p ON k.product_id = p.id)
+SELECT brand, count(*) AS items, count(DISTINCT user_id) AS buyers,
+       brand IN (SELECT brand FROM target_brands) AS is_target
+FROM e GROUP BY brand"""
+
+HISTORY_LENGTH_DISTRIBUTION_SQL = f"""WITH {KEPT_ITEMS_CTE},
+c AS (SELECT k.user_id, count(*) AS n FROM kept k JOIN shop_users u ON k.user_id = u.id GROUP BY k.user_id)
+SELECT n AS n_purchases, count(*) AS customers FROM c GROUP BY n"""
+
+LAST_BRAND_DISTRIBUTION_SQL = f"""WITH {TRAINING_TABLE_CTE}
+SELECT last_brand, count(*) AS customers, max(target) AS target FROM training GROUP BY last_brand"""
+
+TIED_LAST_PURCHASES_SQL = f"""WITH {TRAINING_TABLE_CTE},
+mx AS (SELECT user_id, max(created_at) AS t FROM known WHERE user_id IN (SELECT user_id FROM seq) GROUP BY user_id)
+SELECT k.user_id, mx.t AS last_purchased_at, count(*) AS tied_items, max(k.id) AS last_item_id,
+       count(DISTINCT k.brand) AS distinct_brands
+FROM known k JOIN mx ON k.user_id = mx.user_id AND k.created_at = mx.t
+GROUP BY k.user_id, mx.t HAVING count(*) >= 2"""
+
+DELIMITER_CONFLICTS_SQL = f"""WITH {KEPT_ITEMS_CTE},
+v AS (
+  SELECT id AS product_id, 'brand' AS "column", brand AS value FROM catalog_products
+  UNION ALL SELECT id, 'department', department FROM catalog_products
+  UNION ALL SELECT id, 'category', category FROM catalog_products
+),
+c AS (SELECT product_id, count(*) AS n FROM kept GROUP BY product_id)
+SELECT v.product_id, v."column", v.value, coalesce(c.n, 0) AS kept_items
+FROM v LEFT JOIN c ON v.product_id = c.product_id WHERE contains(v.value, ';')"""
+
+POSITIVE_RATE_BY_SEGMENT_SQL = f"""WITH {TRAINING_TABLE_CTE}
+SELECT country, gender, count(*) AS rows, CAST(sum(target) AS BIGINT) AS positives, sum(target) / count(*) AS rate
+FROM training GROUP BY country, gender"""
+
+STAGE_ROW_COUNTS_SQL = f"""WITH {SPLIT_CTE},
+kc AS (SELECT k.user_id, count(*) AS n FROM kept k JOIN shop_users u ON k.user_id = u.id GROUP BY k.user_id)
+SELECT 'raw_items' AS stage, (SELECT count(*) FROM order_items) AS rows
+UNION ALL SELECT 'distinct_items', (SELECT count(DISTINCT id) FROM order_items)
+UNION ALL SELECT 'kept_items', (SELECT count(*) FROM kept)
+UNION ALL SELECT 'known_buyer_items', (SELECT sum(n) FROM kc)
+UNION ALL SELECT 'repeat_buyer_items', (SELECT sum(n) FROM kc WHERE n >= 2)
+UNION ALL SELECT 'customers', (SELECT count(*) FROM labelled)
+UNION ALL SELECT 'positives', (SELECT sum(target) FROM labelled)
+UNION ALL SELECT 'train', (SELECT count(*) FROM labelled WHERE split = 'train')
+UNION ALL SELECT 'validation', (SELECT count(*) FROM labelled WHERE split = 'validation')
+UNION ALL SELECT 'test', (SELECT count(*) FROM labelled WHERE split = 'test')"""
