@@ -40,6 +40,8 @@ class Config:
     max_bins: int = 32
     model_seed: int = 42
     threshold: float = 0.5
+    # Training rows per partition of the boosted-tree input.
+    rows_per_training_partition: int = 500_000
     # Hash-prefix buckets used to spread ranked windows over many tasks.
     rank_bucket_hex_digits: int = 3
     # Largest small table this job embeds in a plan or broadcasts.

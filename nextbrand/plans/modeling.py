@@ -63,8 +63,13 @@ def train_and_save(labelled: DataFrame, root: str, config: Config = DEFAULT) ->
     train = labelled.where(F.col("split") == "train")
     validation = labelled.where(F.col("split") == "validation")
     enc = md.fit_encoders(train, config)
+    # A fixed layout (hash of user_id, sorted) makes the fit independent of session settings.
+    parts = max(1, -(-train.count() // config.rows_per_training_partition))
     train_vectors = _write_read(
-        md.training_vectors(train, enc, config).select("user_id", "target", "weight", "features"),
+        md.training_vectors(train, enc, config)
+        .select("user_id", "target", "weight", "features")
+        .repartition(parts, "user_id")
+        .sortWithinPartitions("user_id"),
         f"{root}/train_vectors",
     )
     trees = md.fit_trees(train_vectors, config)
