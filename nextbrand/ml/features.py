@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbrand.config import DEFAULT, Config
@@ -199,6 +199,3 @@ def encoded_categories_for_training(
         wide = wide.withColumnRenamed(c, f"te_{c}")
     return train_rows.join(wide, "user_id", "inner")
 
-
-def present(col: Column) -> Column:
-    return col.isNotNull()

@@ -12,7 +12,8 @@ from __future__ import annotations
 import threading
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextbrand.config import DEFAULT, Config
@@ -189,16 +190,9 @@ def customer_scores(spark: SparkSession, folder: str, config: Config = DEFAULT)
 def top_customers(scores: DataFrame, k: int = CAMPAIGN_SIZE) -> DataFrame:
     """The ``k`` highest scores (ties to the smaller id) with their rank; a top-k, not a full sort."""
     top = scores.orderBy(F.col("score").desc(), F.col("user_id").asc()).limit(k)
-    ranked = top.withColumn(
-        "rank", F.row_number().over(_rank_window()).cast("int")
-    )
-    return ranked.select("user_id", "score", "rank")
-
-
-def _rank_window():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.col("score").desc(), F.col("user_id").asc())
+    # The window runs over at most k rows, after the top-k.
+    order = Window.orderBy(F.col("score").desc(), F.col("user_id").asc())
+    return top.withColumn("rank", F.row_number().over(order).cast("int")).select("user_id", "score", "rank")
 
 
 def campaign_top_customers(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
@@ -211,8 +205,6 @@ def campaign_top_customers(spark: SparkSession, folder: str, config: Config = DE
 
 def feature_vectors(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Each customer's numeric feature vector as the kept model sees it, with split and target."""
-    from pyspark.ml.functions import vector_to_array
-
     run = trained(spark, folder, config)
     rows = labelled_training_table(spark, folder, config)
     vec = md.scoring_vectors(rows.select("user_id", "split", "target", *_feature_columns(config)), run.model.enc, config)
