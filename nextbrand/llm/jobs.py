@@ -11,10 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextbrand.llm.decontamination import find_benchmark_passages
 from nextbrand.llm.exact_copies import find_exact_copies
+from nextbrand.llm.hidden_markov import score_texts
 from nextbrand.llm.language_id import fit_languages, identify_languages
 from nextbrand.llm.licenses import scan_licenses
 from nextbrand.llm.mixing import mix_sources
+from nextbrand.llm.ngram_join import link_similar_texts
+from nextbrand.llm.repeated_passages import remove_repeated_passages
 from nextbrand.llm.secret_scan import KINDS, scan_secrets
 from nextbrand.llm.token_files import read_token_files, write_token_files
 from nextbrand.runtime import fresh_folder
@@ -32,6 +36,21 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, n_bytes, n_removed, n_spans, kept_sha256: what earlier documents already have."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeated_passages(documents(spark, folder)).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, n_shingles, component_id: groups linked by 4-word shingles at 85 % similarity."""
+    return link_similar_texts(documents(spark, folder), words=4, percent=85).withColumnsRenamed(
+        {"n_ngrams": "n_shingles", "component": "component_id"}
+    )
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, keep_id, group_size, kept, text_sha256: which of equal texts stays."""
     return find_exact_copies(documents(spark, folder))
@@ -58,6 +77,17 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, path).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
 
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, item_id, start_byte, end_byte, edits: every benchmark item found in a document."""
+    return find_benchmark_passages(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, held_out and the scores of a hidden Markov model learned from nine tenths of the documents."""
+    rows = documents(spark, folder)
+    return score_texts(rows, rows.where(id_share(10) != 0)).select("*", (id_share(10) == 0).alias("held_out"))
+
+
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, counts of the plain kinds, a digest of their spans and all spans as text."""
 
