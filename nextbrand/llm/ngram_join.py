@@ -13,8 +13,8 @@ indirectly linked texts.
    thousands of near copies takes thousands of checks, not millions.
 4. A parity sketch of each set bounds the difference of a pair from below and drops pairs
    that cannot link.
-5. The order is cut into fragments. The remaining pairs are counted fragment by
-   fragment, and the partial overlaps are summed per pair.
+5. The order is cut into fragments. Overlaps are counted in the first one, where most pairs
+   already differ too much, then in each of the others, and summed per pair.
 
 A text with fewer words than an n-gram has its whole word sequence as its only n-gram.
 Without words (NULL, empty, blank) it has none and links with nothing. Rows without an id
@@ -161,9 +161,23 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, per
     ids = pairs.select(F.col("u").alias("id")).unionByName(pairs.select(F.col("v").alias("id"))).distinct()
     ids = materialize(ids, spark, "candidate-ids")
     grams = materialize(_fragments(texts.join(ids, "id"), words).distinct(), spark, "ngram-fragments")
-    of_u = pairs.join(grams.select(F.col("id").alias("u"), "fragment", F.col("grams").alias("grams_u")), "u")
-    both = of_u.join(grams.select(F.col("id").alias("v"), "fragment", "grams"), ["v", "fragment"])
-    overlap = both.groupBy("u", "v", "size_u", "size_v").agg(F.sum(F.size(F.array_intersect("grams_u", "grams"))).alias("overlap"))
+    # The first fragment alone shows most unlike pairs to differ by more than they may in all.
+    none = F.array().cast("array<long>")
+    first = grams.where("fragment = 0")
+    pairs = (
+        pairs.join(first.select(F.col("id").alias("u"), F.col("grams").alias("grams_u")), "u", "left")
+        .join(first.select(F.col("id").alias("v"), F.col("grams").alias("grams_v")), "v", "left")
+        .select("u", "v", "size_u", "size_v", F.coalesce("grams_u", none).alias("grams_u"), F.coalesce("grams_v", none).alias("grams_v"))
+        .withColumn("overlap", F.size(F.array_intersect("grams_u", "grams_v")))
+    )
+    differ = F.size("grams_u") + F.size("grams_v") - 2 * F.col("overlap")
+    open_pairs = pairs.where((100 + percent) * differ <= (100 - percent) * (F.col("size_u") + F.col("size_v"))).drop("grams_u", "grams_v")
+    open_pairs = materialize(open_pairs, spark, "open-pairs")
+    others = grams.where("fragment > 0")
+    of_u = open_pairs.drop("overlap").join(others.select(F.col("id").alias("u"), "fragment", F.col("grams").alias("grams_u")), "u")
+    both = of_u.join(others.select(F.col("id").alias("v"), "fragment", "grams"), ["v", "fragment"])
+    partial = both.select("u", "v", "size_u", "size_v", F.size(F.array_intersect("grams_u", "grams")).alias("overlap"))
+    overlap = open_pairs.unionByName(partial).groupBy("u", "v", "size_u", "size_v").agg(F.sum("overlap").alias("overlap"))
     return overlap.where((100 + percent) * F.col("overlap") >= percent * (F.col("size_u") + F.col("size_v"))).select("u", "v")
 
 
