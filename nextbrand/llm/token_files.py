@@ -37,7 +37,11 @@ SKIPPABLE_IDS, SKIPPABLE_TABLE = 0x184D2A5D, 0x184D2A5E
 CLOSING_MAGIC = struct.pack("<I", 0x8F92EAB1)
 CHECKSUM_FLAG = 0x80
 # Distinct pieces of text whose ids a task remembers before it starts afresh.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 150_000
+# Pieces encoded at once; the tokenizer returns a large object for each.
+PIECES_AT_ONCE = 5_000
+# Text bytes encoded at once.
+SLICE_BYTES = 1_000_000
 
 
 class TextEncoder:
@@ -91,7 +95,9 @@ class TextEncoder:
             self._forget()
         fresh = [p for p in pieces if p not in self.slots]
         if fresh:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
+            found = []
+            for i in range(0, len(fresh), PIECES_AT_ONCE):
+                found += [e.ids for e in self.tokenizer.encode_batch_fast(fresh[i : i + PIECES_AT_ONCE], add_special_tokens=False)]
             counts = np.array([len(f) for f in found], np.int64)
             flat = np.fromiter((i for f in found for i in f), np.uint32, int(counts.sum()))
             self.slots.update(zip(fresh, range(len(self.slots), len(self.slots) + len(fresh)), strict=True))
@@ -123,7 +129,7 @@ def _frames_to_file(ids: list[int], frames: list[bytes], entries: list[tuple[int
 
 
 def write_token_files(
-    df: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", file_bytes: int = 8_000_000
+    df: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", file_bytes: int = 4_000_000
 ) -> None:
     """Encode every text, append ``end_id``, and write files of about ``file_bytes`` under ``path``.
 
@@ -134,7 +140,7 @@ def write_token_files(
         encoder, pack = TextEncoder(tokenizer_path), zstandard.ZstdCompressor(level=1)
         end = struct.pack("<I", end_id)
         ids, frames, entries, size = [], [], [], 0
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=SLICE_BYTES):
             tokens, bounds = encoder.encode(*column_bytes(part.column(1)))
             raw = tokens.astype("<u4").tobytes()
             for key, a, b in zip(part.column(0).to_pylist(), bounds[:-1] * 4, bounds[1:] * 4, strict=True):
@@ -157,7 +163,7 @@ def write_token_files(
     ).text(path)
 
 
-def seek_table(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def seek_table(content: bytes | memoryview) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(document ids, frame starts, entries) of a file; entries are (compressed, plain, checksum)."""
     if content[-4:] != CLOSING_MAGIC:
         raise ValueError("not a token file: no seek table at its end")
@@ -180,19 +186,19 @@ def read_token_files(spark: SparkSession, path: str, ids: list[int] | None = Non
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                keys, _, entries = seek_table(content.as_py())
+                keys, _, entries = seek_table(memoryview(content.as_buffer()).cast("B"))
                 yield pa.RecordBatch.from_pylist([{"path": name, "first": int(keys[0]), "total": int(entries[:, 1].sum()) // 4}])
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                data = content.as_py()
+                data = memoryview(content.as_buffer()).cast("B")
                 keys, starts, entries = seek_table(data)
                 counts = entries[:, 1] // 4
                 before = np.cumsum(counts) - counts
                 take = np.arange(len(keys)) if wanted is None else np.flatnonzero(np.isin(keys, wanted))
-                for some in np.array_split(take, max(1, int(entries[take, 1].sum()) // 8_000_000)):
+                for some in np.array_split(take, max(1, int(entries[take, 1].sum()) // 2_000_000)):
                     plain = [unpack.decompress(data[starts[i] : starts[i] + entries[i, 0]]) for i in some]
                     for i, p in zip(some, plain, strict=True):
                         if xxhash.xxh64_intdigest(p) & 0xFFFFFFFF != entries[i, 2]:
