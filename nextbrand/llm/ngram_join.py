@@ -36,9 +36,8 @@ from nextbrand.runtime import materialize
 
 FRAGMENTS = 8
 SKETCH_BITS = 1024
-# N-grams that make up less than this share of all n-grams count as equally rare, which
-# bounds the table of common ones to as many entries.
-COMMON_SHARE = 1 << 20
+# Most n-grams that the global order ranks by how common they are; all others come first.
+COMMON = 1 << 20
 
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -66,34 +65,55 @@ def ngram_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def common_ngrams(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """(sorted hashes, counts) of the n-grams that many texts share."""
+    """(sorted hashes, counts) of the most common n-grams, at most ``COMMON`` of them.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    All n-grams are counted: tasks send each slice's distinct ones as plain number lists. Half a
+    hash is enough here, since the counts only decide in which order n-grams are looked at.
+    """
+    groups = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            keys, _ = ngram_sets(part.column("text"), words)
-            key, count = np.unique(keys, return_counts=True)
-            again = count > 1
-            key, count = np.append(key[again], np.uint64(0)), np.append(count[again], 0)
-            every = np.zeros(len(key), np.int64)
-            every[-1] = len(keys)
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(count), pa.array(every)], names=["key", "count", "every"])
-
-    sums = texts.mapInArrow(run, "key long, count long, every long").groupBy("key").agg(F.sum("count").alias("count"), F.sum("every").alias("every"))
+            keys, count = np.unique(_short(ngram_sets(part.column("text"), words)[0]), return_counts=True)
+            # Keys are sorted, so every group's are a stretch of them.
+            edges = pa.array(np.searchsorted(keys, np.arange(groups + 1) * ((1 << 32) / groups)), pa.int32())
+            columns = [pa.ListArray.from_arrays(edges, pa.array(c)) for c in (keys.astype(np.uint32).view(np.int32), count.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(groups, dtype=np.int32)), *columns], names=["part", "keys", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        keys, group = np.unique(table["keys"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+        count = np.bincount(group, table["counts"].combine_chunks().flatten().to_numpy(), len(keys)).astype(np.int64)
+        often = count > 3
+        return pa.table({"key": keys[often].astype(np.int32), "count": count[often]})
+
+    sums = texts.mapInArrow(send, "part int, keys array<int>, counts array<int>").groupBy("part").applyInArrow(add, "key int, count long")
     sums = materialize(sums, texts.sparkSession, "common-ngrams")
-    least = max(3, (sums.agg(F.sum("every")).first()[0] or 0) // COMMON_SHARE)
-    common = sums.where(F.col("count") >= least).select("key", "count").toArrow()
-    keys = common["key"].to_numpy().view(np.uint64)
+    # Counts above 10,000 are told apart only by their first digits, which keeps this list short.
+    level = F.when(F.col("count") < 10_000, F.col("count")).otherwise(F.floor(F.log10("count") * 100) + 10_000).cast("long")
+    total, least = 0, 0
+    for row in sums.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > COMMON:
+            break
+        least = row["level"]
+    common = sums.where(level >= least).select("key", "count").toArrow() if least else sums.limit(0).select("key", "count").toArrow()
+    keys = common["key"].to_numpy().view(np.uint32)
     order = np.argsort(keys)
     return keys[order], common["count"].to_numpy()[order]
 
 
+def _short(keys: np.ndarray) -> np.ndarray:
+    return keys >> np.uint64(32)
+
+
 def _in_global_order(keys: np.ndarray, offsets: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Each text's n-grams, rare ones first and by hash among equally common ones."""
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     count = np.zeros(len(keys), np.int64)
     if len(common[0]):
-        at = np.minimum(np.searchsorted(common[0], keys), len(common[0]) - 1)
-        count = np.where(common[0][at] == keys, common[1][at], 0)
+        short = _short(keys).astype(np.uint32)
+        at = np.minimum(np.searchsorted(common[0], short), len(common[0]) - 1)
+        count = np.where(common[0][at] == short, common[1][at], 0)
     return keys[np.lexsort((keys, count, text))]
 
 
