@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from nextbrand.config import DEFAULT, Config
 from nextbrand.functions.ranking import bucketed_running_totals, seeded_digest
-from nextbrand.runtime import TooLargeError
 
 
 def _long_values(df: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
@@ -174,7 +173,7 @@ def vocabulary(dictionary: DataFrame, feature: str, limit: int) -> list[str]:
         .collect()
     )
     if len(rows) > limit:
-        raise TooLargeError(f"dictionary of {feature} exceeds {limit} tokens")
+        raise ValueError(f"dictionary of {feature} exceeds {limit} tokens")
     return [r["token"] for r in rows]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nextbrand.config import DEFAULT, Config
 from nextbrand.operators import items as it
-from nextbrand.runtime import membership
+from nextbrand.operators.sequences import mark_targets
 from nextbrand.sources.tables import ShopTables
 
 # Leading or trailing white space in the Unicode sense.
@@ -145,13 +145,12 @@ def brand_spelling_variants(products: DataFrame) -> DataFrame:
     return per_spelling.join(shared, "normalized", "left_semi").select("spelling", "normalized", "products")
 
 
-def brand_popularity(enriched: DataFrame, targets: list[str], token: str = DEFAULT.missing_token) -> DataFrame:
+def brand_popularity(enriched: DataFrame, target_brands: DataFrame, token: str = DEFAULT.missing_token) -> DataFrame:
     brand = F.coalesce(F.col("brand"), F.lit(token))
-    return (
-        enriched.groupBy(brand.alias("brand"))
-        .agg(F.count(F.lit(1)).alias("items"), F.countDistinct("user_id").alias("buyers"))
-        .withColumn("is_target", membership(F.col("brand"), targets))
+    per_brand = enriched.groupBy(brand.alias("brand")).agg(
+        F.count(F.lit(1)).alias("items"), F.countDistinct("user_id").alias("buyers")
     )
+    return mark_targets(per_brand, "brand", target_brands, "is_target")
 
 
 def approx_buyers_per_brand(enriched: DataFrame, token: str = DEFAULT.missing_token, rsd: float = 0.01) -> DataFrame:

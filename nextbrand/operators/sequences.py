@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from nextbrand.config import DEFAULT, Config
 from nextbrand.operators import items as it
-from nextbrand.runtime import bounded_values, membership
 from nextbrand.sources.tables import ShopTables
 
 # Width of one sorting chunk of a customer's history, in microseconds (one hour).
@@ -157,31 +156,39 @@ def customer_histories(tables: ShopTables, config: Config = DEFAULT) -> DataFram
     return lists.join(users, "user_id", "inner")
 
 
-def target_brand_values(tables: ShopTables, config: Config = DEFAULT) -> list[str]:
-    """The target brands, a small parameter table checked against a row bound."""
-    return bounded_values(tables.target_brands, "brand", config.max_small_rows)
+def mark_targets(df: DataFrame, brand: str, target_brands: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: whether column ``brand`` exactly equals a target brand, false for NULL.
+
+    It is a join, so there may be any number of target brands.
+    """
+    targets = target_brands.select(F.col("brand").alias("_target")).where(F.col("_target").isNotNull()).distinct()
+    marked = df.join(targets, F.col(brand) == F.col("_target"), "left")
+    return marked.withColumn(flag, F.col("_target").isNotNull()).drop("_target")
+
+
+def label_targets(target_brands: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """The target brands that a label can name: the token of a missing brand is never one."""
+    return target_brands.where(F.col("brand") != config.missing_token)
 
 
-def label_and_trim(histories: DataFrame, targets: list[str], config: Config = DEFAULT) -> DataFrame:
+def label_and_trim(histories: DataFrame, target_brands: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Training rows from full histories of repeat buyers.
 
     target: the last brand exactly equals a target brand. Lists lose their last
     element so no feature carries the label.
     """
-    repeat = histories.where(F.col("n_purchases") >= config.min_purchases)
-    last = last_element("brand")
-    return repeat.select(
+    repeat = histories.where(F.col("n_purchases") >= config.min_purchases).withColumn("_last", last_element("brand"))
+    return mark_targets(repeat, "_last", label_targets(target_brands, config), "_hit").select(
         "user_id",
         "gender",
         "country",
         "city",
         "age",
         *[drop_last(c).alias(c) for c in LIST_COLUMNS],
-        membership(last, targets).cast("int").alias("target"),
+        F.col("_hit").cast("int").alias("target"),
     )
 
 
 def training_table(tables: ShopTables, config: Config = DEFAULT) -> DataFrame:
     """Training rows: each repeat buyer's history before their last purchase and its label."""
-    targets = target_brand_values(tables, config)
-    return label_and_trim(customer_histories(tables, config), targets, config)
+    return label_and_trim(customer_histories(tables, config), tables.target_brands, config)

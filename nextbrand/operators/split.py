@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from nextbrand.config import DEFAULT, Config
 from nextbrand.functions.ranking import bucketed_rank, seeded_digest
-from nextbrand.runtime import TooLargeError
 
 
 def largest_remainder(total: int, weights: dict[int, int]) -> dict[int, int]:
@@ -38,11 +37,9 @@ def largest_remainder(total: int, weights: dict[int, int]) -> dict[int, int]:
     return base
 
 
-def class_counts(df: DataFrame, label: str, limit: int = 1000) -> dict[int, int]:
-    rows = df.groupBy(label).count().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise TooLargeError(f"{label}: more than {limit} classes")
-    return {r[label]: r["count"] for r in rows}
+def class_counts(df: DataFrame, label: str) -> dict[int, int]:
+    """Rows per class of a 0/1 label."""
+    return {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
 
 
 def _ceil_share(n: int, fraction: float) -> int:

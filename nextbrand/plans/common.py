@@ -2,7 +2,7 @@
 
 Every job reads the shop tables from one folder of Parquet files. The
 training table and its split labels feed most jobs, so they are built once per
-application and input folder, written under the shared checkpoint folder and
+application and state of the input files, written under the shared checkpoint folder and
 read back: later jobs start from that table instead of recomputing the
 extraction, and their lineage stays short.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from nextbrand.config import DEFAULT, Config
 from nextbrand.operators import sequences as sq
 from nextbrand.operators import split as sp
-from nextbrand.runtime import fresh_folder
+from nextbrand.runtime import fresh_folder, input_version
 from nextbrand.sources.tables import ShopTables
 
 log = logging.getLogger("nextbrand")
@@ -31,8 +31,14 @@ def tables(spark: SparkSession, folder: str) -> ShopTables:
     return ShopTables.from_folder(spark, folder)
 
 
+def shop_version(spark: SparkSession, folder: str) -> str:
+    """Changes whenever a file of the shop tables in ``folder`` does."""
+    names = ("order_items", "shop_users", "catalog_products", "target_brands")
+    return input_version(spark, [f"{folder}/{name}.parquet" for name in names])
+
+
 def _key(spark: SparkSession, folder: str, what: str, config: Config) -> tuple:
-    return (spark.sparkContext.applicationId, folder.rstrip("/"), what, config)
+    return (spark.sparkContext.applicationId, shop_version(spark, folder), what, config)
 
 
 def _once(spark: SparkSession, folder: str, what: str, config: Config, build) -> DataFrame:
@@ -103,7 +109,7 @@ training AS (
          coalesce(u.city, 'NA') AS city, CAST(u.age AS DOUBLE) AS age,
          s.b[1:s.n - 1] AS brand, s.d[1:s.n - 1] AS department, s.c[1:s.n - 1] AS category,
          s.b[s.n] AS last_brand, s.n AS n_purchases,
-         CAST(s.b[s.n] IN (SELECT brand FROM target_brands) AS INTEGER) AS target
+         CAST(s.b[s.n] <> 'NA' AND s.b[s.n] IN (SELECT brand FROM target_brands) AS INTEGER) AS target
   FROM seq s JOIN shop_users u ON s.user_id = u.id
 )"""
 )

@@ -12,36 +12,28 @@ from pyspark.sql import functions as F
 
 from nextbrand.config import DEFAULT, Config
 from nextbrand.functions import metrics as mx
-from nextbrand.operators import sequences as sq
 from nextbrand.plans.common import SPLIT_CTE, labelled_training_table, stored_training_table, tables
 
 
-def history_score_column(targets: list[str]) -> F.Column:
-    """Share of brand list elements that are target brands (repeats count each time)."""
-    if targets:
-        hits = F.size(F.filter("brand", lambda b: b.isin(targets)))
-    else:
-        hits = F.lit(0)
-    return F.try_divide(hits.cast("double"), F.size("brand").cast("double"))
-
-
-def score_rows(df: DataFrame, targets: list[str], config: Config = DEFAULT) -> DataFrame:
-    score = history_score_column(targets)
-    return df.withColumn("score", score).withColumn(
-        "prediction", (F.col("score") > config.threshold).cast("int")
-    )
+def score_rows(df: DataFrame, target_brands: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """Add each customer's share of earlier purchases in target brands, repeats included, and its prediction."""
+    bought = df.select("user_id", F.explode("brand").alias("brand"))
+    hits = bought.join(target_brands.select("brand"), "brand", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_hits"))
+    score = F.try_divide(F.coalesce("_hits", F.lit(0)).cast("double"), F.size("brand").cast("double"))
+    scored = df.join(hits, "user_id", "left").withColumn("score", score).drop("_hits")
+    return scored.withColumn("prediction", (F.col("score") > config.threshold).cast("int"))
 
 
 def baseline_history_score(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Per customer: target, share of earlier purchases in target brands, and its 0/1 prediction."""
-    targets = sq.target_brand_values(tables(spark, folder), config)
+    targets = tables(spark, folder).target_brands
     tt = stored_training_table(spark, folder, config)
     return score_rows(tt, targets, config).select("user_id", "target", "score", "prediction")
 
 
 def scored_splits(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Every training customer with its split, history score and prediction."""
-    targets = sq.target_brand_values(tables(spark, folder), config)
+    targets = tables(spark, folder).target_brands
     return score_rows(labelled_training_table(spark, folder, config), targets, config)
 
 

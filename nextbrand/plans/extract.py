@@ -10,7 +10,7 @@ from nextbrand.operators import items as it
 from nextbrand.operators import quality as qu
 from nextbrand.operators import sequences as sq
 from nextbrand.plans.common import KEPT_ITEMS_CTE, TRAINING_TABLE_CTE, log, stored_training_table, tables
-from nextbrand.runtime import fresh_folder, membership
+from nextbrand.runtime import fresh_folder
 
 
 def status_filter(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
@@ -63,13 +63,9 @@ def purchase_sequences(spark: SparkSession, folder: str, config: Config = DEFAUL
 def last_purchase_label(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Each repeat buyer's last brand and whether it is a target brand."""
     t = tables(spark, folder)
-    targets = sq.target_brand_values(t, config)
-    last = sq.last_element("brand")
-    return purchase_sequences(spark, folder, config).select(
-        "user_id",
-        last.alias("last_brand"),
-        membership(last, targets).cast("int").alias("target"),
-    )
+    last = purchase_sequences(spark, folder, config).select("user_id", sq.last_element("brand").alias("last_brand"))
+    marked = sq.mark_targets(last, "last_brand", sq.label_targets(t.target_brands, config), "target")
+    return marked.withColumn("target", F.col("target").cast("int"))
 
 
 def history_without_last(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:

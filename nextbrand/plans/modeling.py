@@ -20,7 +20,7 @@ from nextbrand.config import DEFAULT, Config
 from nextbrand.functions import metrics as mx
 from nextbrand.ml import features as fe
 from nextbrand.ml import model as md
-from nextbrand.plans.common import labelled_training_table, stored_histories
+from nextbrand.plans.common import labelled_training_table, shop_version, stored_histories
 from nextbrand.runtime import fresh_folder
 from nextbrand.sources import files
 
@@ -103,7 +103,7 @@ _runs: dict[tuple, TrainingRun] = {}
 
 def trained(spark: SparkSession, folder: str, config: Config = DEFAULT) -> TrainingRun:
     """The training run of ``folder`` in this application, fitted on first use."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), config)
+    key = (spark.sparkContext.applicationId, shop_version(spark, folder), config)
     with _lock:
         if key not in _runs:
             labelled = labelled_training_table(spark, folder, config)
@@ -183,7 +183,7 @@ def customer_scores(spark: SparkSession, folder: str, config: Config = DEFAULT)
     run = trained(spark, folder, config)
     histories = stored_histories(spark, folder, config).select("user_id", *_feature_columns(config))
     path = fresh_folder(spark, "customer_scores")
-    run.model.score(histories).select("user_id", F.col("probability").alias("score")).write.parquet(path)
+    md.PropensityModel.load(spark, run.model_path, config).score(histories).select("user_id", F.col("probability").alias("score")).write.parquet(path)
     return spark.read.parquet(path)
 
 

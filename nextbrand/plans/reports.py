@@ -44,7 +44,7 @@ def brand_spelling_variants(spark: SparkSession, folder: str, config: Config = D
 
 def brand_popularity(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Kept items and distinct buyers per brand, marking target brands."""
-    targets = sq.target_brand_values(tables(spark, folder), config)
+    targets = tables(spark, folder).target_brands
     return qu.brand_popularity(extract.purchases_enriched(spark, folder, config), targets, config.missing_token)
 
 

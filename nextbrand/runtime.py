@@ -1,10 +1,7 @@
-"""Session-level helpers: bounded small tables, shared work folders, restartable steps.
+"""Session-level helpers: shared work folders, restartable steps, versions of the input.
 
 Rules kept here so every job follows them:
 
-* A table is broadcast or embedded in a plan only after its row count has been
-  checked against a limit; past the limit the caller gets a shuffle join or a
-  clear error, never a silent driver-side blow-up.
 * Written intermediate results go under the shared folder the cluster names in
   ``spark.checkpoint.dir``. Only a local-mode session without that setting gets
   a private temporary folder.
@@ -15,41 +12,16 @@ Rules kept here so every job follows them:
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-class TooLargeError(RuntimeError):
-    """A table expected to be small exceeded its checked bound."""
-
-
-def bounded_values(df: DataFrame, column: str, limit: int) -> list:
-    """Distinct non-NULL values of ``column``, failing if there are more than ``limit``."""
-    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise TooLargeError(f"{column}: more than {limit} distinct values")
-    return [r[0] for r in rows]
-
-
-def membership(column: Column, values: list) -> Column:
-    """True when ``column`` equals one of a checked-small list of values; NULL gives false."""
-    if not values:
-        return F.lit(False)
-    return F.coalesce(column.isin(values), F.lit(False))
-
-
-def broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``limit`` rows, else leave the join to the planner."""
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written intermediate data.
 
@@ -77,31 +49,40 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/nextbrand/{name}/run-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("text").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 _MARKER_SCHEMA = T.StructType([T.StructField("attempt", T.StringType())])
 
 
 def published_attempt(spark: SparkSession, step_folder: str) -> str | None:
-    """The attempt folder a finished step published, or None if it never finished."""
-    marker = f"{step_folder}/_published"
-    if not path_exists(spark, marker):
+    """The attempt folder a finished step published, or None if it never finished.
+
+    Each marker has a folder of its own, so one that a stop cut short holds no row and blocks nothing.
+    """
+    try:
+        rows = spark.read.schema(_MARKER_SCHEMA).json(f"{step_folder}/_published/*").where("attempt IS NOT NULL").collect()
+    except AnalysisException:
         return None
-    rows = spark.read.schema(_MARKER_SCHEMA).json(marker).collect()
-    return rows[0]["attempt"] if rows else None
+    return min((r["attempt"] for r in rows), default=None)
 
 
 def publish_attempt(spark: SparkSession, step_folder: str, attempt: str) -> None:
     """Mark a step finished by writing a one-row marker that names its attempt folder."""
-    spark.createDataFrame([(attempt,)], _MARKER_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-        f"{step_folder}/_published"
-    )
+    marker = f"{step_folder}/_published/{uuid.uuid4().hex}"
+    spark.createDataFrame([(attempt,)], _MARKER_SCHEMA).coalesce(1).write.json(marker)
+
+
+def restart_root(spark: SparkSession) -> str:
+    """The folder in which later applications find the finished steps of earlier ones.
+
+    ``spark.checkpoint.dir`` as it is set: the folder that Spark makes below it for
+    checkpoints belongs to one application only.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+
+
+def input_version(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the paths, sizes and change times of all files of some tables."""
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", F.col("modificationTime").cast("string"))
+    return hashlib.sha256(repr(sorted(map(tuple, files.collect()))).encode()).hexdigest()[:20]
 
 
 def new_attempt(step_folder: str) -> str:

@@ -42,6 +42,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
+    # A file with line breaks inside values is read by one task, so files stay small.
+    "maxRecordsPerFile": "500000",
 }
 
 
@@ -85,11 +87,10 @@ def write_split_csvs(labelled: DataFrame, folder: str, config: Config = DEFAULT)
 
 def read_split_csvs(spark: SparkSession, folder: str) -> DataFrame:
     """Read the split CSV folders back with the declared schema, tagging each row with its split."""
-    parts = [
-        spark.read.schema(SPLIT_CSV_SCHEMA).options(**_CSV_OPTIONS).csv(f"{folder}/{name}").withColumn("split", F.lit(name))
-        for name in SPLITS
-    ]
-    return reduce(DataFrame.unionByName, parts).select("split", *[f.name for f in SPLIT_CSV_SCHEMA.fields])
+    read = spark.read.schema(SPLIT_CSV_SCHEMA).options(**_CSV_OPTIONS, multiLine="true")
+    parts = [read.csv(f"{folder}/{name}").withColumn("split", F.lit(name)) for name in SPLITS]
+    # The text columns are never NULL, so an empty cell is empty text.
+    return reduce(DataFrame.unionByName, parts).fillna("").select("split", *[f.name for f in SPLIT_CSV_SCHEMA.fields])
 
 
 METRICS_SCHEMA = T.StructType(

@@ -11,7 +11,7 @@ from nextbrand.plans import evaluation
 from nextbrand.sources.tables import ORDER_ITEMS_SCHEMA, PRODUCTS_SCHEMA, TARGET_BRANDS_SCHEMA, USERS_SCHEMA, ShopTables
 
 # Made up for the test: brands, customers and items are invented.
-TARGETS = ["Allegra K", "Calvin Klein", "Carhartt", "Hanes", "Volcom", "Nautica", "Quiksilver", "Diesel", "Dockers"]
+TARGETS = ["Brightloom", "Fennwick", "Orsolano", "NA"]
 SIGNUP = dt.datetime(2023, 1, 1)
 
 
@@ -34,9 +34,9 @@ def shop(spark):
         [(i, None, None, None, a, g, None, c, co, None, None, SIGNUP) for i, g, a, co, c in users], USERS_SCHEMA
     )
     products = [
-        (10, "Carhartt", "Outerwear", "Men"),
-        (11, "Calvin Klein", "Jeans", "Women"),
-        (12, "Hurley", "Swim", "Men"),
+        (10, "Brightloom", "Outerwear", "Men"),
+        (11, "Fennwick", "Jeans", "Women"),
+        (12, "Tidemark", "Swim", "Men"),
         (13, None, "Socks", "Women"),
         (14, "A;B", "Tops", "Women"),
         (15, "Acme", "Tops", "Men"),
@@ -51,7 +51,7 @@ def shop(spark):
         (10, 4, 15, "Complete", 2), (11, 4, 11, None, 9), (12, 5, 15, "Complete", 1),
         (13, 5, 11, "Complete", 2), (14, 6, 10, "Complete", 1), (15, 6, 14, "Complete", 2),
         (16, 88, 10, "Complete", 1), (17, 88, 11, "Complete", 2), (18, None, 10, "Complete", 1),
-        (19, None, 11, "Complete", 2),
+        (19, None, 11, "Complete", 2), (20, 7, 10, "Complete", 1), (21, 7, 13, "Complete", 2),
     ]
     rows = [(i, i, u, p, s, _day(d), None, None, None, 1.0) for i, u, p, s, d in items]
     rows.append(rows[0])  # a repeated copy of item 1
@@ -62,15 +62,17 @@ def shop(spark):
 
 def test_training_rows(shop):
     got = {r["user_id"]: r for r in sq.training_table(shop).collect()}
-    assert sorted(got) == [1, 2, 4, 5, 6]
-    assert got[1]["brand"] == ["Calvin Klein", "Acme"] and got[1]["target"] == 1
+    assert sorted(got) == [1, 2, 4, 5, 6, 7]
+    assert got[1]["brand"] == ["Fennwick", "Acme"] and got[1]["target"] == 1
     assert got[1]["department"] == ["Women", "Men"] and got[1]["category"] == ["Jeans", "Tops"]
     assert got[2]["brand"] == ["NA", "NA"] and got[2]["department"] == ["Women", "NA"]
     assert got[2]["city"] == "NA" and got[2]["target"] == 0
-    assert got[4]["brand"] == ["Carhartt"] and got[4]["target"] == 0
+    assert got[4]["brand"] == ["Brightloom"] and got[4]["target"] == 0
     assert got[5]["age"] is None and got[5]["brand"] == ["Acme"] and got[5]["target"] == 1
-    assert got[6]["brand"] == ["Carhartt"] and got[6]["target"] == 0
+    assert got[6]["brand"] == ["Brightloom"] and got[6]["target"] == 0
     assert got[1]["age"] == 30.0
+    # The last purchase has no brand; its token is never a target, though a target brand is spelled like it.
+    assert got[7]["brand"] == ["Brightloom"] and got[7]["target"] == 0
 
 
 def test_lists_have_one_element_less_than_the_history(shop):
@@ -84,7 +86,7 @@ def test_lists_have_one_element_less_than_the_history(shop):
 
 def test_history_score(shop):
     tt = sq.training_table(shop)
-    scored = {r["user_id"]: r for r in evaluation.score_rows(tt, TARGETS).collect()}
+    scored = {r["user_id"]: r for r in evaluation.score_rows(tt, shop.target_brands.where("brand <> 'NA'")).collect()}
     assert scored[1]["score"] == pytest.approx(0.5) and scored[1]["prediction"] == 0
     assert scored[4]["score"] == pytest.approx(1.0) and scored[4]["prediction"] == 1
     assert scored[2]["score"] == pytest.approx(0.0)
