@@ -19,7 +19,9 @@ are not written. Rows that repeat an id are all written, next to each other.
 
 from __future__ import annotations
 
+import functools
 import json
+import os
 import struct
 from collections.abc import Iterator
 
@@ -54,6 +56,8 @@ class TextEncoder:
     """
 
     def __init__(self, path: str) -> None:
+        # A Spark task has one core; threads of its own would also keep memory of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         with open(path, encoding="utf-8") as file:
             self.tokenizer = Tokenizer.from_str(file.read())
         self.tokenizer.no_padding()
@@ -120,6 +124,12 @@ class TextEncoder:
         return np.unique(np.concatenate([offsets, np.flatnonzero(cut)]))
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str) -> TextEncoder:
+    """One encoder per Python worker, kept from task to task."""
+    return TextEncoder(path)
+
+
 def _frames_to_file(ids: list[int], frames: list[bytes], entries: list[tuple[int, int, int]]) -> bytes:
     """A whole file but for its closing magic number."""
     id_frame = struct.pack("<II", SKIPPABLE_IDS, 8 * len(ids)) + np.array(ids, "<i8").tobytes()
@@ -137,7 +147,7 @@ def write_token_files(
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pack = TextEncoder(tokenizer_path), zstandard.ZstdCompressor(level=1)
+        encoder, pack = _encoder(tokenizer_path), zstandard.ZstdCompressor(level=1)
         end = struct.pack("<I", end_id)
         ids, frames, entries, size = [], [], [], 0
         for part in text_slices(batches, size=SLICE_BYTES):
