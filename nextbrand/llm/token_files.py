@@ -32,26 +32,31 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from nextbrand.llm.textbytes import column_bytes, ragged_indices, text_slices
 
 SKIPPABLE_IDS, SKIPPABLE_TABLE = 0x184D2A5D, 0x184D2A5E
 CLOSING_MAGIC = struct.pack("<I", 0x8F92EAB1)
 CHECKSUM_FLAG = 0x80
-# Distinct pieces of text whose ids a task remembers before it starts afresh.
-REMEMBERED_PIECES = 150_000
-# Pieces encoded at once; the tokenizer returns a large object for each.
+# Distinct pieces of text whose ids a worker remembers before it starts afresh; about 200 bytes each.
+REMEMBERED_PIECES = 1_000_000
+# Pieces encoded at once.
 PIECES_AT_ONCE = 5_000
-# Text bytes encoded at once.
-SLICE_BYTES = 1_000_000
+
+
+def _stands_alone(piece: str) -> bool:
+    """Whether the piece starts with a single blank and ends visibly, so others may stand before and after it."""
+    return len(piece) > 1 and piece[0] == " " and not piece[1].isspace() and not piece[-1].isspace()
 
 
 class TextEncoder:
-    """Token ids of whole texts, with each distinct piece of text encoded once per task.
+    """Token ids of whole texts, with each distinct piece of text encoded once per worker.
 
     A byte-level tokenizer that splits words by its standard pattern always starts a new
     token at a single blank between two visible characters. Texts can therefore be cut
-    there, and the ids of the pieces joined are the ids of the text. Any other tokenizer,
+    there, and the ids of the pieces joined are the ids of the text. For the same reason new
+    pieces are encoded as one text, whose ids are told apart by their bytes. Any other tokenizer,
     and any slice that spells one of the tokenizer's special tokens, is encoded text by text.
     """
 
@@ -64,13 +69,20 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         spec = json.loads(self.tokenizer.to_str())
         split = spec.get("pre_tokenizer") or {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        special = [t["content"] for t in spec.get("added_tokens", [])]
         self.by_piece = (
             spec.get("normalizer") is None
             and split.get("type") == "ByteLevel"
             and split.get("use_regex", True)
             and not split.get("add_prefix_space", True)
+            and vocabulary.keys() >= set(ByteLevel.alphabet())
+            and not any(" " in s for s in special)
         )
-        self.special = [t["content"].encode() for t in spec.get("added_tokens", [])]
+        self.special = [s.encode() for s in special]
+        # A byte-level token is spelled with one character per byte.
+        self.token_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
         self._forget()
 
     def _forget(self) -> None:
@@ -99,16 +111,23 @@ class TextEncoder:
             self._forget()
         fresh = [p for p in pieces if p not in self.slots]
         if fresh:
-            found = []
-            for i in range(0, len(fresh), PIECES_AT_ONCE):
-                found += [e.ids for e in self.tokenizer.encode_batch_fast(fresh[i : i + PIECES_AT_ONCE], add_special_tokens=False)]
-            counts = np.array([len(f) for f in found], np.int64)
-            flat = np.fromiter((i for f in found for i in f), np.uint32, int(counts.sum()))
+            inner = [p for p in fresh if _stands_alone(p)]
+            fresh = inner + [p for p in fresh if not _stands_alone(p)]
+            parts = [self._joined(inner[i : i + PIECES_AT_ONCE]) for i in range(0, len(inner), PIECES_AT_ONCE)]
+            parts += [self._joined([p]) for p in fresh[len(inner) :]]
+            counts = np.concatenate([c for _, c in parts])
             self.slots.update(zip(fresh, range(len(self.slots), len(self.slots) + len(fresh)), strict=True))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
-            self.ids, self.counts = np.concatenate([self.ids, flat]), np.concatenate([self.counts, counts])
+            self.ids, self.counts = np.concatenate([self.ids, *(i for i, _ in parts)]), np.concatenate([self.counts, counts])
         return np.array([self.slots[p] for p in pieces], np.int64)
 
+    def _joined(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of the pieces written one after the other, number of ids of each piece)."""
+        found = self.tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, np.uint32)
+        ends = np.cumsum([len(p.encode()) for p in pieces])
+        return ids, np.diff(np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1, prepend=0)
+
     @staticmethod
     def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Text bounds, and single blanks between characters that are surely no white space."""
@@ -121,7 +140,9 @@ class TextEncoder:
         before = visible[:-1].copy()
         before[1:] |= lead[:-2]
         cut[1:] &= before
-        return np.unique(np.concatenate([offsets, np.flatnonzero(cut)]))
+        bound = np.append(cut, True)
+        bound[offsets] = True
+        return np.flatnonzero(bound)
 
 
 @functools.lru_cache(maxsize=1)
@@ -150,7 +171,7 @@ def write_token_files(
         encoder, pack = _encoder(tokenizer_path), zstandard.ZstdCompressor(level=1)
         end = struct.pack("<I", end_id)
         ids, frames, entries, size = [], [], [], 0
-        for part in text_slices(batches, size=SLICE_BYTES):
+        for part in text_slices(batches):
             tokens, bounds = encoder.encode(*column_bytes(part.column(1)))
             raw = tokens.astype("<u4").tobytes()
             for key, a, b in zip(part.column(0).to_pylist(), bounds[:-1] * 4, bounds[1:] * 4, strict=True):
