@@ -208,11 +208,15 @@ def link_similar_texts(df: DataFrame, words: int = 5, percent: int = 80, id_col:
     sets = materialize(_sets(texts, words, percent, common_ngrams(texts, words)), spark, "ngram-sets")
     key = ["size", "print_a", "print_b"]
     classes = materialize(sets.where("size > 0").groupBy(*key).agg(F.min("id").alias("leader")), spark, "ngram-classes")
-    leaders = sets.join(classes.select(F.col("leader").alias("id"), *key), ["id", *key]).dropDuplicates(["id"])
+    # Joined and made distinct on the same columns, so that the sets move once.
+    own = classes.dropDuplicates(["leader"]).select(F.col("leader").alias("id"), *key)
+    repeated = sets.join(own, ["id", *key])
+    leaders = repeated.dropDuplicates(["id", *key])
 
-    first = leaders.select("id", "size", F.explode("prefix").alias("gram")).repartition("gram")
+    # Rows that repeat an id go last: Spark shares the shuffle of both uses of a plan without aggregates.
+    first = repeated.select("id", "size", F.explode("prefix").alias("gram")).repartition("gram")
     hubs = first.groupBy("gram").agg(F.min(F.struct("id", "size")).alias("hub"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    shared = materialize(first.join(hubs, "gram").select("gram", "id", "size", "hub"), spark, "shared-ngrams")
+    shared = materialize(first.join(hubs, "gram").select("gram", "id", "size", "hub").distinct(), spark, "shared-ngrams")
     fits = 100 * F.least("size", F.col("hub.size")) >= percent * F.greatest("size", F.col("hub.size"))
     stars = shared.where(fits & (F.col("id") != F.col("hub.id"))).select(F.col("id").alias("u"), F.col("hub.id").alias("v")).distinct()
     links = materialize(_linked(stars, leaders, texts, words, percent), spark, "links")
