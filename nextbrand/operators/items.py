@@ -40,8 +40,11 @@ def kept_status(status: F.Column, config: Config = DEFAULT) -> F.Column:
 
 
 def dedupe_items(order_items: DataFrame) -> DataFrame:
-    """One row per item id; copies of an id are identical, so any one of them will do."""
-    return order_items.dropDuplicates(["id"])
+    """One row per item id; copies of an id are identical in every column, so whole rows are compared.
+
+    That plans as a hash aggregate, where picking one row per id would sort twice.
+    """
+    return order_items.distinct()
 
 
 def status_filter(order_items: DataFrame, config: Config = DEFAULT) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nextbrand.config import DEFAULT, Config
 from nextbrand.functions import metrics as mx
-from nextbrand.plans.common import SPLIT_CTE, labelled_training_table, stored_training_table, tables
+from nextbrand.plans.common import SPLIT_CTE, TRAINING_TABLE_CTE, labelled_training_table, stored_training_table, tables
 
 
 def score_rows(df: DataFrame, target_brands: DataFrame, config: Config = DEFAULT) -> DataFrame:
@@ -31,6 +31,14 @@ def baseline_history_score(spark: SparkSession, folder: str, config: Config = DE
     return score_rows(tt, targets, config).select("user_id", "target", "score", "prediction")
 
 
+def customer_brand_affinity(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
+    """Per customer and target brand they bought before: purchases and their share of earlier purchases."""
+    targets = tables(spark, folder).target_brands.select("brand")
+    bought = stored_training_table(spark, folder, config).select("user_id", F.size("brand").alias("_n"), F.explode("brand").alias("brand"))
+    counts = bought.join(targets, "brand", "left_semi").groupBy("user_id", "brand", "_n").agg(F.count(F.lit(1)).alias("purchases"))
+    return counts.select("user_id", "brand", "purchases", (F.col("purchases") / F.col("_n")).alias("share"))
+
+
 def scored_splits(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Every training customer with its split, history score and prediction."""
     targets = tables(spark, folder).target_brands
@@ -120,6 +128,11 @@ cm AS (
 
 BASELINE_HISTORY_SCORE_SQL = f"WITH {_SCORED_CTE} SELECT user_id, target, score, prediction FROM scored"
 
+CUSTOMER_BRAND_AFFINITY_SQL = f"""WITH {TRAINING_TABLE_CTE},
+bought AS (SELECT user_id, n_purchases - 1 AS n, unnest(brand) AS brand FROM training)
+SELECT user_id, brand, count(*) AS purchases, count(*) / n AS share
+FROM bought WHERE brand IN (SELECT brand FROM target_brands) GROUP BY user_id, brand, n"""
+
 CONFUSION_COUNTS_SQL = f"WITH {_SCORED_CTE} SELECT tp, fp, fn, tn FROM cm"
 
 HARD_LABEL_AUC_SQL = f"""WITH {_SCORED_CTE}
