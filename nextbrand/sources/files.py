@@ -93,6 +93,19 @@ def read_split_csvs(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).fillna("").select("split", *[f.name for f in SPLIT_CSV_SCHEMA.fields])
 
 
+def write_dataset_csv(table: DataFrame, folder: str, config: Config = DEFAULT) -> None:
+    """Write the whole training table as ``<folder>/dataset``, rows that cannot be joined as ``<folder>/rejected``."""
+    lists = list(config.list_features)
+    rejected = has_delimiter(lists, config.delimiter)
+    for name, rows in (("dataset", table.where(~rejected)), ("rejected", table.where(rejected))):
+        joined_lists(rows, lists, config.delimiter).select(*SPLIT_CSV_SCHEMA.names).write.options(**_CSV_OPTIONS).csv(f"{folder}/{name}")
+
+
+def read_dataset_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``<folder>/dataset``; only age can be NULL, so an empty text cell is empty text."""
+    return spark.read.schema(SPLIT_CSV_SCHEMA).options(**_CSV_OPTIONS, multiLine="true").csv(f"{folder}/dataset").fillna("")
+
+
 METRICS_SCHEMA = T.StructType(
     [
         T.StructField("roc_auc", T.DoubleType()),
