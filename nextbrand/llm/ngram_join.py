@@ -213,7 +213,7 @@ def link_similar_texts(df: DataFrame, words: int = 5, percent: int = 80, id_col:
     repeated = sets.join(own, ["id", *key])
     leaders = repeated.dropDuplicates(["id", *key])
 
-    # Rows that repeat an id go last: Spark shares the shuffle of both uses of a plan without aggregates.
+    # Taken before repeated rows are dropped: without that aggregate, Spark shuffles once for both uses below.
     first = repeated.select("id", "size", F.explode("prefix").alias("gram")).repartition("gram")
     hubs = first.groupBy("gram").agg(F.min(F.struct("id", "size")).alias("hub"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
     shared = materialize(first.join(hubs, "gram").select("gram", "id", "size", "hub").distinct(), spark, "shared-ngrams")
