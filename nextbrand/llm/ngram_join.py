@@ -6,7 +6,8 @@ indirectly linked texts.
 
 1. Texts with the same set are one class; only its smallest id is joined.
 2. All n-grams are put in one global order, common ones last. Two linked sets must share an
-   n-gram among the first few of each, so only those are compared for candidates.
+   n-gram among the first few of each, so only those are compared for candidates. What stands
+   before the first shared n-gram is not shared, which bounds the overlap of the pair.
 3. Within each shared n-gram, texts are first checked against the smallest id alone. What
    that links needs no further check among itself; then the texts of different groups that
    still share an n-gram are checked with each other. No link is lost, and a group of
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbrand.llm.components import connected_components
@@ -214,19 +215,23 @@ def link_similar_texts(df: DataFrame, words: int = 5, percent: int = 80, id_col:
     leaders = repeated.dropDuplicates(["id", *key])
 
     # Taken before repeated rows are dropped: without that aggregate, Spark shuffles once for both uses below.
-    first = repeated.select("id", "size", F.explode("prefix").alias("gram")).repartition("gram")
-    hubs = first.groupBy("gram").agg(F.min(F.struct("id", "size")).alias("hub"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    shared = materialize(first.join(hubs, "gram").select("gram", "id", "size", "hub").distinct(), spark, "shared-ngrams")
-    fits = 100 * F.least("size", F.col("hub.size")) >= percent * F.greatest("size", F.col("hub.size"))
-    stars = shared.where(fits & (F.col("id") != F.col("hub.id"))).select(F.col("id").alias("u"), F.col("hub.id").alias("v")).distinct()
+    first = repeated.select("id", "size", F.posexplode("prefix").alias("before", "gram")).repartition("gram")
+    hubs = first.groupBy("gram").agg(F.min(F.struct("id", "size", "before")).alias("hub"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    shared = materialize(first.join(hubs, "gram").select("gram", "id", "size", "before", "hub").distinct(), spark, "shared-ngrams")
+
+    def may_link(u: str, v: str) -> Column:
+        """Whether the sets can overlap enough if this is the first n-gram in order that they share."""
+        most = F.least(F.col(f"{u}size") - F.col(f"{u}before"), F.col(f"{v}size") - F.col(f"{v}before"))
+        return (100 + percent) * most >= percent * (F.col(f"{u}size") + F.col(f"{v}size"))
+
+    stars = shared.where(may_link("", "hub.") & (F.col("id") != F.col("hub.id"))).select(F.col("id").alias("u"), F.col("hub.id").alias("v")).distinct()
     links = materialize(_linked(stars, leaders, texts, words, percent), spark, "links")
     groups = materialize(connected_components(links), spark, "groups")
 
-    grouped = shared.select("gram", "id", "size").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    grouped = shared.select("gram", "id", "size", "before").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     a, b = grouped.alias("a"), grouped.alias("b")
     apart = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
-    near = (100 * F.col("a.size") >= percent * F.col("b.size")) & (100 * F.col("b.size") >= percent * F.col("a.size"))
-    rest = a.join(b, apart & near).select(F.col("a.id").alias("u"), F.col("b.id").alias("v")).distinct().join(stars.select(F.col("v").alias("u"), F.col("u").alias("v")), ["u", "v"], "left_anti")
+    rest = a.join(b, apart & may_link("a.", "b.")).select(F.col("a.id").alias("u"), F.col("b.id").alias("v")).distinct().join(stars.select(F.col("v").alias("u"), F.col("u").alias("v")), ["u", "v"], "left_anti")
     more = _linked(rest, leaders, texts, words, percent)
     groups = connected_components(more.unionByName(groups.select(F.col("id").alias("u"), F.col("component").alias("v"))))
 
