@@ -2,8 +2,9 @@
 
 A window partitioned only by a low-cardinality key (a class label, a category
 value) puts each group in one task. These helpers split every group into
-ordered buckets first: the order key is a lowercase hex digest, so its first
-hex digits form buckets whose order agrees with the order of the whole key.
+ordered buckets first: the leading part of the order key (the first digits of a
+hex digest, or a count and the first characters of a text) forms buckets whose
+order agrees with the order of the whole key.
 Per-bucket counts are a small table; their prefix sums give each bucket's
 offset, and the row-level window only runs inside one (group, bucket).
 """
@@ -43,8 +44,24 @@ def bucketed_rank(
     row-level window is partitioned by (groups, first ``hex_digits`` of digest).
     """
     with_bucket = df.withColumn("_bucket", F.substring(F.col(digest), 1, hex_digits))
+    return _rank_in_buckets(with_bucket, groups, [F.col(digest), F.col(tiebreak)], rank_col)
+
+
+def frequency_rank(df: DataFrame, groups: list[str], count: str, value: str, rank_col: str = "rank") -> DataFrame:
+    """Add ``rank_col``: 1-based row number within ``groups`` by ``count`` descending, then ``value``.
+
+    A bucket holds the values with equal counts and equal first two characters, so the many
+    rare values of a large dictionary are spread as well. NULL comes before all texts.
+    """
+    start = F.coalesce(F.substring(F.col(value), 1, 2), F.lit(""))
+    with_bucket = df.withColumn("_bucket", F.struct((-F.col(count)).alias("count"), start.alias("start")))
+    return _rank_in_buckets(with_bucket, groups, [F.col(value).asc_nulls_first()], rank_col)
+
+
+def _rank_in_buckets(with_bucket: DataFrame, groups: list[str], order: list[Column], rank_col: str) -> DataFrame:
+    """Row numbers within ``groups`` by (_bucket, order), each bucket numbered by itself."""
     offsets = _bucket_offsets(with_bucket, groups, {"n": F.count(F.lit(1))})
-    local = Window.partitionBy(*groups, "_bucket").orderBy(F.col(digest), F.col(tiebreak))
+    local = Window.partitionBy(*groups, "_bucket").orderBy(*order)
     ranked = with_bucket.join(offsets, [*groups, "_bucket"], "inner").withColumn(
         rank_col, (F.col("_off_n") + F.row_number().over(local)).cast("long")
     )

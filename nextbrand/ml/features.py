@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbrand.config import DEFAULT, Config
-from nextbrand.functions.ranking import bucketed_running_totals, seeded_digest
+from nextbrand.functions.ranking import bucketed_running_totals, frequency_rank, seeded_digest
 
 
 def _long_values(df: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
@@ -55,8 +55,8 @@ def token_dictionary(train_rows: DataFrame, columns: list[str] = list(DEFAULT.li
         .groupBy("feature", "token")
         .agg(F.count(F.lit(1)).alias("doc_count"))
     )
-    order = Window.partitionBy("feature").orderBy(F.col("doc_count").desc(), F.col("token").asc())
-    return counts.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
+    ranked = frequency_rank(counts, ["feature"], "doc_count", "token")
+    return ranked.select("feature", "token", "doc_count", (F.col("rank") - 1).cast("int").alias("index"))
 
 
 def bag_of_words(rows: DataFrame, dictionary: DataFrame, columns: list[str] = list(DEFAULT.list_features)) -> DataFrame:
@@ -70,8 +70,8 @@ def bag_of_words(rows: DataFrame, dictionary: DataFrame, columns: list[str] = li
 def onehot_levels(train_rows: DataFrame, columns: list[str] = list(DEFAULT.categorical_features)) -> DataFrame:
     """(feature, value, rows, index): training values indexed by frequency, then value."""
     counts = _long_values(train_rows, columns, []).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("rows"))
-    order = Window.partitionBy("feature").orderBy(F.col("rows").desc(), F.col("value").asc())
-    return counts.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
+    ranked = frequency_rank(counts, ["feature"], "rows", "value")
+    return ranked.select("feature", "value", "rows", (F.col("rank") - 1).cast("int").alias("index"))
 
 
 def training_prior(train_rows: DataFrame) -> DataFrame:
@@ -150,17 +150,17 @@ def unseen_categories(
     categorical: list[str] = list(DEFAULT.categorical_features),
     lists: list[str] = list(DEFAULT.list_features),
 ) -> DataFrame:
-    """(feature, value, split, rows): values of held-out rows that no training row has."""
-    cats = _long_values(labelled, categorical, ["user_id", "split"])
-    toks = _distinct_tokens(labelled, lists, ["user_id", "split"]).withColumnRenamed("token", "value")
-    values = cats.unionByName(toks)
-    seen = values.where(F.col("split") == "train").select("feature", "value").distinct()
-    held = values.where(F.col("split") != "train")
-    return (
-        held.join(seen, ["feature", "value"], "left_anti")
-        .groupBy("feature", "value", "split")
-        .agg(F.count_distinct("user_id").alias("rows"))
-    )
+    """(feature, value, split, rows): values of held-out rows that no training row has.
+
+    Rows are counted per value and split first, so a value that half the customers share
+    is three rows by the time values are compared.
+    """
+    cats = _long_values(labelled, categorical, ["split"])
+    toks = _distinct_tokens(labelled, lists, ["split"]).withColumnRenamed("token", "value")
+    counts = cats.unionByName(toks).groupBy("feature", "value", "split").agg(F.count(F.lit(1)).alias("rows"))
+    by_value = Window.partitionBy("feature", "value")
+    seen = F.max(F.col("split") == "train").over(by_value)
+    return counts.withColumn("_seen", seen).where(~F.col("_seen")).select("feature", "value", "split", "rows")
 
 
 def vocabulary(dictionary: DataFrame, feature: str, limit: int) -> list[str]:

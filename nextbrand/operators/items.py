@@ -96,6 +96,14 @@ def enrich(kept_items: DataFrame, users: DataFrame, products: DataFrame) -> Data
     return joined.select(*ENRICHED_COLUMNS)
 
 
+def purchased_products(kept_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Kept items with their product's text attributes, for results that need nothing about the buyer."""
+    p = products.select(F.col("id").alias("product_id"), *PRODUCT_TEXT_COLUMNS)
+    return kept_items.join(p, "product_id", "left").select(
+        F.col("id").alias("item_id"), "user_id", F.col("created_at").alias("purchased_at"), *PRODUCT_TEXT_COLUMNS
+    )
+
+
 def fill_missing_text(df: DataFrame, columns: list[str], token: str = DEFAULT.missing_token) -> DataFrame:
     """Replace NULL in the given string columns with ``token``; other values and columns stay."""
     return df.fillna(token, subset=columns)

@@ -38,6 +38,11 @@ def null_fill(spark: SparkSession, folder: str, config: Config = DEFAULT) -> Dat
     )
 
 
+def kept_purchases(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
+    """Who bought which product when: the kept items without prices and later dates."""
+    return it.status_filter(tables(spark, folder).order_items.select("id", "user_id", "product_id", "created_at", "status"), config)
+
+
 def purchase_counts(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Kept items per known customer."""
     t = tables(spark, folder)
@@ -47,9 +52,10 @@ def purchase_counts(spark: SparkSession, folder: str, config: Config = DEFAULT)
 
 def repeat_buyers(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Enriched items of customers with at least two kept items, with their count."""
-    return sq.repeat_buyer_items(
-        purchases_enriched(spark, folder, config), purchase_counts(spark, folder, config), config.min_purchases
-    )
+    t = tables(spark, folder)
+    # Counts and items come from the same columns, so copies are removed once for both.
+    kept = kept_purchases(spark, folder, config)
+    return sq.repeat_buyer_items(it.purchased_products(kept, t.products), sq.known_user_counts(kept, t.users), config.min_purchases)
 
 
 def purchase_sequences(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:

@@ -44,13 +44,15 @@ def brand_spelling_variants(spark: SparkSession, folder: str, config: Config = D
 
 def brand_popularity(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Kept items and distinct buyers per brand, marking target brands."""
-    targets = tables(spark, folder).target_brands
-    return qu.brand_popularity(extract.purchases_enriched(spark, folder, config), targets, config.missing_token)
+    t = tables(spark, folder)
+    bought = it.purchased_products(extract.kept_purchases(spark, folder, config), t.products)
+    return qu.brand_popularity(bought, t.target_brands, config.missing_token)
 
 
 def approx_buyers_per_brand(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Kept items and approximate distinct buyers per brand."""
-    return qu.approx_buyers_per_brand(extract.purchases_enriched(spark, folder, config), config.missing_token)
+    bought = it.purchased_products(extract.kept_purchases(spark, folder, config), tables(spark, folder).products)
+    return qu.approx_buyers_per_brand(bought, config.missing_token)
 
 
 def history_length_distribution(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
