@@ -35,6 +35,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from nextbrand.llm.textbytes import column_bytes, ragged_indices, text_slices
+from nextbrand.runtime import materialize
 
 SKIPPABLE_IDS, SKIPPABLE_TABLE = 0x184D2A5D, 0x184D2A5E
 CLOSING_MAGIC = struct.pack("<I", 0x8F92EAB1)
@@ -244,5 +245,7 @@ def read_token_files(spark: SparkSession, path: str, ids: list[int] | None = Non
     offsets = files.mapInArrow(totals, "path string, first long, total long").select(
         "path", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset")
     )
+    # Written first, so that Spark knows this list's size and moves no tokens to join a short one.
+    offsets = materialize(offsets, spark, "token-file-offsets")
     rows = files.mapInArrow(documents, "path string, id long, before long, n_tokens long, tokens binary")
     return rows.join(offsets, "path").select("id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "tokens")
