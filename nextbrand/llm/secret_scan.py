@@ -7,7 +7,8 @@ Plain kinds are found by pattern alone:
 * ``hex``: a long run of lower-case hexadecimal digits.
 
 Structured kinds start from long base64 or hexadecimal candidates that are decoded and
-parsed before they are reported:
+parsed before they are reported. Keys may be wrapped over indented lines, with real line
+breaks or written ones (``\\n``), and are reported from their first to their last character:
 
 * ``der``: a key in ASN.1 DER, whose nested lengths fill the decoded bytes exactly;
 * ``ssh``: a chain of length-prefixed fields that begins with an SSH key type;
@@ -21,7 +22,10 @@ from __future__ import annotations
 import base64
 import binascii
 import json
+import math
 import re
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,12 +39,45 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
+# Line breaks inside a key, real or written, with the blanks around them.
+_BREAK = r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*"
+_DER_TAGS = (0x02, 0x03, 0x04, 0x06, 0x30, 0xA0, 0xA1)
+_OPENSSH = b"openssh-key-v1\0"
 _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 Span = tuple[int, int, str]
 
 
+@dataclass(frozen=True)
+class Encoding:
+    """How keys are written: where one may start, one line of it, and its decoder."""
+
+    start: re.Pattern[str]
+    line: re.Pattern[str]
+    decode: Callable[[str], bytes]
+    chars_per_byte: float
+    least_chars: int
+
+
+# Keys start with a DER sequence, the length of an SSH key type, or "openssh".
+ENCODINGS = (
+    Encoding(
+        re.compile(r"(?:(?<=\\n)|(?<![A-Za-z0-9+/]))(?:M[A-P]|AAAA|b3BlbnNzaC)[A-Za-z0-9+/]{12}"),
+        re.compile(rf"([A-Za-z0-9+/]+={{0,2}})(?:{_BREAK}(?=[A-Za-z0-9+/]))?"),
+        lambda raw: base64.b64decode(raw.rstrip("=") + "=" * (-len(raw.rstrip("=")) % 4)),
+        4 / 3,
+        40,
+    ),
+    Encoding(
+        re.compile(r"(?<![0-9A-Fa-f])(?:30|000000|6[Ff]70656[Ee]737368)[0-9A-Fa-f]{12}"),
+        re.compile(rf"([0-9A-Fa-f]+)(?:{_BREAK}(?=[0-9A-Fa-f]))?"),
+        lambda raw: bytes.fromhex(raw[: len(raw) // 2 * 2]),
+        2,
+        24,
+    ),
+)
+
+
 def _der_length(data: bytes, at: int) -> tuple[int, int] | None:
     """(content start, content end) of the DER element at ``at``, None if it does not fit."""
     if at + 2 > len(data):
@@ -54,6 +91,14 @@ def _der_length(data: bytes, at: int) -> tuple[int, int] | None:
     return (start, start + size) if start + size <= len(data) else None
 
 
+def der_size(data: bytes) -> int | None:
+    """Bytes of the DER sequence that ``data`` begins with, None if no element of a key follows its length."""
+    width = data[1] & 0x7F if data[1] & 0x80 else 0
+    if width > 4 or data[1] == 0x80 or data[2 + width] not in _DER_TAGS:
+        return None
+    return 2 + width + (int.from_bytes(data[2 : 2 + width], "big") if width else data[1])
+
+
 def is_der_key(data: bytes) -> bool:
     """True for a DER sequence that fills ``data`` and whose elements fill the sequence.
 
@@ -66,24 +111,41 @@ def is_der_key(data: bytes) -> bool:
     at, elements = whole[0], 0
     while at < len(data):
         inner = _der_length(data, at)
-        if inner is None or data[at] not in (0x02, 0x03, 0x04, 0x06, 0x30, 0xA0, 0xA1):
+        if inner is None or data[at] not in _DER_TAGS:
             return False
         at, elements = inner[1], elements + 1
     return elements >= 2
 
 
-def is_ssh_key(data: bytes) -> bool:
-    """True for length-prefixed fields that fill ``data``, the first naming an SSH key type."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    at, fields = 0, []
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at : at + 4], "big")
-        if size > len(data) - at - 4:
-            return False
-        fields.append(data[at + 4 : at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) >= 2 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
+def _field_end(data: bytes, at: int) -> int:
+    """End of the length-prefixed field at ``at``, or of its length if ``data`` ends within that."""
+    return at + 4 + (int.from_bytes(data[at : at + 4], "big") if at + 4 <= len(data) else 0)
+
+
+def ssh_key_size(data: bytes) -> int | None:
+    """Bytes of the SSH key that ``data`` begins with, None if it names no SSH key type.
+
+    A size above ``len(data)`` means that the fields cannot be followed without so many bytes.
+    """
+    if data.startswith(_OPENSSH):
+        # Cipher, key derivation and its options, then as many public keys as a number says and the private part.
+        at, left = len(_OPENSSH), 3
+        while left and at <= len(data):
+            at, left = _field_end(data, at), left - 1
+        if at + 4 > len(data):
+            return at + 4
+        at, left = at + 4, 1 + int.from_bytes(data[at : at + 4], "big")
+        while left and at <= len(data):
+            at, left = _field_end(data, at), left - 1
+        return at
+    at = _field_end(data, 0)
+    name = data[4:at]
+    if not name.startswith((b"ssh-", b"ecdsa-", b"sk-")):
+        return None
+    fields, least = 1, 5 if name == b"ssh-dss" else 2
+    while at <= len(data) and (fields < least or at < len(data)):
+        at, fields = _field_end(data, at), fields + 1
+    return at
 
 
 def is_signed_token(text: str) -> bool:
@@ -96,13 +158,30 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def _structured(text: str, start: int, end: int, hexadecimal: bool) -> str | None:
-    raw = text[start:end]
-    try:
-        data = bytes.fromhex(raw[: len(raw) // 2 * 2]) if hexadecimal else base64.b64decode(raw + "=" * (-len(raw) % 4))
-    except (ValueError, binascii.Error):
-        return None
-    return "der" if is_der_key(data) else "ssh" if is_ssh_key(data) else None
+def _key_at(text: str, start: int, encoding: Encoding) -> tuple[int, str] | None:
+    """(end, kind) of the key that starts at ``start`` and ends with one of the lines from there."""
+    lines, size, need, at = [], 0, encoding.least_chars, start
+    while line := encoding.line.match(text, at):
+        lines.append(line[1])
+        size, end, at = size + len(line[1]), line.end(1), line.end()
+        last = at == end or line[1].endswith("=")
+        if size < need and not last:
+            continue
+        try:
+            data = encoding.decode("".join(lines))
+        except ValueError:
+            return None
+        if size < encoding.least_chars:
+            return None
+        kind, whole = ("der", der_size(data)) if data[:1] == b"\x30" else ("ssh", ssh_key_size(data))
+        if whole is None:
+            return None
+        if whole <= len(data) or last:
+            # The named private key format is reported even if its end was cut off.
+            found = data.startswith(_OPENSSH) or (whole == len(data) and (kind == "ssh" or is_der_key(data)))
+            return (end, kind) if found else None
+        need = math.ceil(whole * encoding.chars_per_byte)
+    return None
 
 
 def find_secrets(text: str | None) -> list[Span]:
@@ -115,11 +194,12 @@ def find_secrets(text: str | None) -> list[Span]:
     spans += [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     for m in _HEX.finditer(text):
         spans.append((m.start(), m.end(), "hex"))
-        if kind := _structured(text, m.start(), m.end(), True):
-            spans.append((m.start(), m.end(), kind))
-    for m in _ENCODED.finditer(text):
-        if kind := _structured(text, m.start(), m.end(), False):
-            spans.append((m.start(), m.end(), kind))
+    for encoding in ENCODINGS:
+        done = 0
+        for m in encoding.start.finditer(text):
+            if m.start() >= done and (key := _key_at(text, m.start(), encoding)):
+                done = key[0]
+                spans.append((m.start(), *key))
     if "eyJ" in text:
         spans += [(m.start(), m.end(), "jwt") for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
     rank = {k: i for i, k in enumerate((*KINDS, "der", "ssh", "jwt"))}

@@ -62,6 +62,34 @@ def test_secrets_are_confirmed_by_structure():
     assert [k for _, _, k in find_secrets(f"x {key.hex()}")] == ["hex", "der"]
 
 
+def _wrap(raw: str, line_break: str, width: int = 64) -> str:
+    return line_break.join(raw[i : i + width] for i in range(0, len(raw), width))
+
+
+def test_keys_wrapped_over_lines_are_reported_whole():
+    # Keys below are made up for the test: the right structure around filler bytes.
+    def field(content: bytes) -> bytes:
+        return len(content).to_bytes(4, "big") + content
+
+    def long_der(tag: int, content: bytes) -> bytes:
+        return bytes([tag, 0x82]) + len(content).to_bytes(2, "big") + content
+
+    rsa = long_der(0x30, _der(0x02, b"\0") + long_der(0x02, b"n" * 257) + _der(0x02, b"\1\0\1") + long_der(0x02, b"d" * 256))
+    elliptic = _der(0x30, _der(0x02, b"\1") + _der(0x04, b"k" * 32) + _der(0xA0, _der(0x06, b"\x2a\x86\x48")) + _der(0xA1, b"p" * 40))
+    public = field(b"ssh-ed25519") + field(b"p" * 32)
+    private = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + (1).to_bytes(4, "big") + field(public) + field(b"s" * 136)
+    for key, kind in ((rsa, "der"), (elliptic, "der"), (private, "ssh")):
+        for line_break in ("\n", "\r\n", "\n    ", "\\n", "\\r\\n"):
+            block = _wrap(base64.b64encode(key).decode(), line_break)
+            for before, after in (("-----BEGIN KEY-----", "-----END KEY-----"), ("the key", "end")):
+                text = before + line_break + block + line_break + after
+                start = len(before + line_break)
+                assert find_secrets(text) == [(start, start + len(block), kind)]
+        upper = _wrap(key.hex().upper(), "\n")
+        assert [s for s in find_secrets(f"x {upper}\nx") if s[2] != "hex"] == [(2, 2 + len(upper), kind)]
+    assert find_secrets("-----BEGIN KEY-----\n" + _wrap(base64.b64encode(rsa[:-70]).decode(), "\n")) == []
+
+
 def test_secret_spans_follow_the_patterns(spark):
     # Made-up credentials.
     texts = [None, "", 'é Password : "abc123" token=ab secret: token: abcdef', "AKIA" + "B7" * 8, "AKIA123", "f" * 23, "é " + "0a" * 12, "api_key='zzzzzz'"]
