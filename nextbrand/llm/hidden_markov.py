@@ -5,8 +5,8 @@ other words share classes by their last letters. A latent state emits a class, a
 its word with the word's smoothed share of the class, so every word, seen or not, has
 a probability. Word counts cover all training texts.
 
-Training starts on a bounded sample of texts, where many cheap rounds part the states, and
-ends with full rounds over all training texts. In each round the tasks add up expected
+Rounds over a bounded sample of texts only give the starting values. From there, rounds over
+all training texts follow until their likelihood settles. In each round the tasks add up expected
 counts, Spark sums them, and only the sums (as many as the model has parameters) reach the
 driver. Forward and backward recursions run over blocks of every text at once: each block is
 reduced to the matrix that carries state weights across it, so a very long text is
@@ -35,10 +35,11 @@ FREQUENT = 4000
 ENDINGS = 1024
 BLOCK = 128
 SMOOTH = 0.1
-# Texts of the first rounds, and how many rounds run on them and on all training texts.
+# Texts and rounds that give the starting values.
 SAMPLE_TEXTS = 1500
 SAMPLE_ROUNDS = 12
-FULL_ROUNDS = 1
+# Training has settled when a round over all texts raises their log-likelihood by a smaller share.
+SETTLED = 1e-5
 # Steps between two rescalings of a block's weights; doubles hold far more.
 RESCALE = 12
 
@@ -170,10 +171,14 @@ class HiddenMarkovModel:
 
     def expected_counts(self, classes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """Expected starts, moves and emissions over all state paths, in one flat array."""
+        return self.expectation(classes, firsts)[0]
+
+    def expectation(self, classes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, float]:
+        """(expected counts, log-likelihood of all texts together)."""
         states, n_classes = self.emit.shape
         start, length, first_block = self._blocks(firsts)
         carry, logs = self._across(classes, start, length)
-        ahead, _ = self._enter_blocks(carry, logs, first_block)
+        ahead, likelihood = self._enter_blocks(carry, logs, first_block)
         after = np.ones((len(start), states))
         count = np.diff(first_block)
         for k in range(int(count.max()) if len(count) else 0, 1, -1):
@@ -208,7 +213,7 @@ class HiddenMarkovModel:
         heads = heads[first_block[:-1][count > 0]] * self.start
         starts = (heads / heads.sum(1, keepdims=True)).sum(0) if len(heads) else np.zeros(states)
         emitted = [np.bincount(classes, state[:, s], n_classes) for s in range(states)]
-        return np.concatenate([starts, (moves * self.move).ravel(), *emitted])
+        return np.concatenate([starts, (moves * self.move).ravel(), *emitted]), float(likelihood.sum())
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -237,15 +242,15 @@ def learn_vocabulary(counts: DataFrame, texts: int, frequent: int = FREQUENT) ->
     return Vocabulary(top["hash"].to_numpy(), top["count"].to_numpy(), total, words, tokens, distinct, texts)
 
 
-def train_round(texts: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel) -> HiddenMarkovModel:
-    """One Baum-Welch round over all ``texts``."""
+def train_round(texts: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel) -> tuple[HiddenMarkovModel, float]:
+    """One Baum-Welch round over all ``texts``: (next model, log-likelihood in the given one)."""
     shared = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, old = shared.value
         total = None
         for part in text_slices(batches):
-            counts = old.expected_counts(*known.token_classes(Words.of(part.column("text"))))
+            counts = np.append(*old.expectation(*known.token_classes(Words.of(part.column("text")))))
             total = counts if total is None else total + counts
         if total is not None:
             place = np.flatnonzero(total)
@@ -253,13 +258,13 @@ def train_round(texts: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovMod
 
     sums = texts.mapInArrow(run, "place long, count double").groupBy("place").agg(F.sum("count").alias("count")).toPandas()
     states, classes = model.emit.shape
-    counts = np.zeros(states + states * states + states * classes)
+    counts = np.zeros(states + states * states + states * classes + 1)
     counts[sums["place"]] = sums["count"]
-    return HiddenMarkovModel.from_counts(counts, states, classes)
+    return HiddenMarkovModel.from_counts(counts[:-1], states, classes), float(counts[-1])
 
 
 def train(
-    texts: DataFrame, vocabulary: Vocabulary, states: int = STATES, sample_texts: int = SAMPLE_TEXTS, sample_rounds: int = SAMPLE_ROUNDS, full_rounds: int = FULL_ROUNDS, seed: int = 7
+    texts: DataFrame, vocabulary: Vocabulary, states: int = STATES, sample_texts: int = SAMPLE_TEXTS, sample_rounds: int = SAMPLE_ROUNDS, settled: float = SETTLED, seed: int = 7
 ) -> HiddenMarkovModel:
     """Fit the model to a table of (id, text)."""
     counts = np.concatenate([vocabulary.frequent_counts, vocabulary.ending_counts, [vocabulary.texts]])
@@ -267,14 +272,16 @@ def train(
     chosen = texts.select("id").orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(sample_texts)
     sample = texts.join(F.broadcast(chosen), "id").select("text").coalesce(4).persist()
     for _ in range(sample_rounds):
-        model = train_round(sample, vocabulary, model)
+        model, _ = train_round(sample, vocabulary, model)
     sample.unpersist()
-    for _ in range(full_rounds):
-        model = train_round(texts.select("text"), vocabulary, model)
+    before, now = -np.inf, -np.inf
+    while before == -np.inf or now - before > settled * abs(now):
+        before = now
+        model, now = train_round(texts.select("text"), vocabulary, model)
     return model
 
 
-def score_texts(df: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings: int) -> DataFrame:
+def score_texts(df: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings: float) -> DataFrame:
     """Learn from ``training`` and score every text of ``df``, both with id and text columns.
 
     Returns the id, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,

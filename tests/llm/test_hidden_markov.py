@@ -8,10 +8,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from nextbrand.llm import hidden_markov
-from nextbrand.llm.hidden_markov import HiddenMarkovModel, score_texts
+from nextbrand.llm.hidden_markov import HiddenMarkovModel, Words, count_words, learn_vocabulary, score_texts, train
 
 
 def test_likelihood_and_counts_equal_the_sum_over_all_paths(monkeypatch):
@@ -64,6 +65,20 @@ def test_scores_follow_the_counts_and_beat_them(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + 0.2 * sum(r.n_tokens for r in held_out)
 
 
+def test_training_settles_on_all_texts(spark):
+    rng = random.Random(3)
+    # Made-up languages, the second too rare for the sample of the starting values.
+    tongues = [[f"a{i}" for i in range(40)], [f"b{i}" for i in range(40)]]
+    rows = [(i, " ".join(rng.choices(tongues[i % 20 == 0], k=40))) for i in range(300)]
+    texts = spark.createDataFrame(rows, "id long, text string")
+    vocabulary = learn_vocabulary(count_words(texts), len(rows))
+    model = train(texts, vocabulary, states=2, sample_texts=3)
+    tokens = vocabulary.token_classes(Words.of(pa.array([t for _, t in rows])))
+    following = HiddenMarkovModel.from_counts(model.expected_counts(*tokens), 2, vocabulary.classes)
+    now, then = (m.log_likelihood(*tokens).sum() for m in (model, following))
+    assert then - now < 1e-4 * abs(now)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     some = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
