@@ -263,14 +263,19 @@ def train_round(texts: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovMod
     return HiddenMarkovModel.from_counts(counts[:-1], states, classes), float(counts[-1])
 
 
+def starting_texts(texts: DataFrame, size: int, seed: int) -> DataFrame:
+    """At most ``size`` of the texts, written once so that all tasks take part in reading the table."""
+    chosen = texts.select("id").orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(size)
+    return materialize(texts.join(F.broadcast(chosen), "id").select("text"), texts.sparkSession, "starting-texts")
+
+
 def train(
     texts: DataFrame, vocabulary: Vocabulary, states: int = STATES, sample_texts: int = SAMPLE_TEXTS, sample_rounds: int = SAMPLE_ROUNDS, settled: float = SETTLED, seed: int = 7
 ) -> HiddenMarkovModel:
     """Fit the model to a table of (id, text)."""
     counts = np.concatenate([vocabulary.frequent_counts, vocabulary.ending_counts, [vocabulary.texts]])
     model = HiddenMarkovModel.random(states, counts, seed)
-    chosen = texts.select("id").orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(sample_texts)
-    sample = texts.join(F.broadcast(chosen), "id").select("text").coalesce(4).persist()
+    sample = starting_texts(texts, sample_texts, seed).coalesce(4).persist()
     for _ in range(sample_rounds):
         model, _ = train_round(sample, vocabulary, model)
     sample.unpersist()

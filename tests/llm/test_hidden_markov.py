@@ -10,6 +10,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from nextbrand.llm import hidden_markov
 from nextbrand.llm.hidden_markov import HiddenMarkovModel, Words, count_words, learn_vocabulary, score_texts, train
@@ -79,6 +81,16 @@ def test_training_settles_on_all_texts(spark):
     assert then - now < 1e-4 * abs(now)
 
 
+def test_starting_texts_are_read_by_all_tasks(spark, monkeypatch):
+    # Every text is the number of the task that reads it.
+    task = F.udf(lambda _: str(TaskContext.get().partitionId()))
+    texts = spark.range(0, 400, numPartitions=8).select("id", task("id").alias("text"))
+    seen = []
+    monkeypatch.setattr(hidden_markov, "train_round", lambda rows, _, model: (seen.append({r.text for r in rows.collect()}), (model, 0.0))[1])
+    train(texts, learn_vocabulary(count_words(texts), 400), sample_texts=300, sample_rounds=1)
+    assert len(seen[0]) == 8
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     some = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
