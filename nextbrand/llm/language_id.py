@@ -3,8 +3,10 @@
 Every language gets a character n-gram model. Its probabilities and back-off weights lie
 in hash arrays sorted for binary search, one per order, shared by all languages. A text goes to
 the language with the lowest cross-entropy per character. A text is rejected (``und``)
-if it has no letter, or if even its best cross-entropy lies above what that language's
-own texts reach on rows held out from the counts.
+if it has no letter, or if even its best cross-entropy lies clearly above what three quarters
+of that language's own texts reach on rows held out from the counts, so some wrong labels do
+no harm. Languages with too few held-out texts share a limit from those of all languages.
+Nothing but texts without letters is rejected if no text could be held out at all.
 
 Training rows are a bounded sample: at most ``sample_rows`` texts per language, chosen
 by a hash of the id. Characters are lower-cased, and every run of non-letters counts as one blank.
@@ -32,6 +34,8 @@ DISCOUNT = 0.75
 SLICE_BYTES = 1_000_000
 # Every tenth sampled text calibrates instead of being counted.
 CALIBRATE_EVERY = 10
+# The limit of plausible texts: a quantile of the held-out ones and a margin, from so many texts at least.
+LIMIT_QUANTILE, LIMIT_MARGIN, LIMIT_TEXTS = 0.75, 1.2, 5
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 _tables: dict[str, np.ndarray] = {}
@@ -259,7 +263,7 @@ def fit_languages(
 
 
 def _calibrate(models: LanguageModels, held_out: DataFrame) -> np.ndarray:
-    """Per language the highest cross-entropy per character of its held-out texts, and half as much again."""
+    """Per language the highest plausible cross-entropy per character, from its held-out texts."""
 
     def run(batches):
         for part in text_slices(batches, size=SLICE_BYTES):
@@ -268,8 +272,12 @@ def _calibrate(models: LanguageModels, held_out: DataFrame) -> np.ndarray:
             own = [float(entropy[i, models.languages.index(name)]) if name in models.languages and sizes[i] >= 50 else None for i, name in enumerate(labels)]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(own, pa.float64())], names=["lang", "bits"])
 
-    worst = {r.lang: r.bits for r in held_out.mapInArrow(run, "lang string, bits double").groupBy("lang").agg(F.max("bits").alias("bits")).collect()}
-    return np.array([1.5 * (worst.get(name) or np.inf) for name in models.languages])
+    # A bounded sample with one number a text.
+    rows = held_out.mapInArrow(run, "lang string, bits double").where("bits IS NOT NULL").toPandas()
+    if rows.empty:
+        return np.full(len(models.languages), np.inf)
+    own = [rows.loc[rows["lang"] == name, "bits"] for name in models.languages]
+    return np.array([LIMIT_MARGIN * np.quantile(bits if len(bits) >= LIMIT_TEXTS else rows["bits"], LIMIT_QUANTILE) for bits in own])
 
 
 def identify_languages(

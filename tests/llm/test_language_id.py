@@ -27,6 +27,23 @@ def test_held_out_accuracy_and_rejection(spark):
     assert got[903].accepted and not got[904].accepted and not got[900].accepted
 
 
+def test_wrong_labels_and_rare_languages_leave_foreign_texts_out(spark):
+    rng = random.Random(6)
+
+    def foreign() -> str:
+        return "".join(rng.choices("qwxyzvjkhpfbd ", k=300))
+
+    # Made-up rows: every twentieth label is wrong, and "rare" has too few texts to hold one out.
+    rows = [(i, foreign() if i % 40 < 2 else text(rng, ("aa", "bb")[i % 2], 40), ("aa", "bb")[i % 2]) for i in range(1200)]
+    rows += [(2000 + i, text(rng, "cc", 40), "rare") for i in range(6)]
+    new = [(3000 + i, foreign() if i % 3 == 2 else text(rng, ("aa", "bb")[i % 3], 40), None) for i in range(90)]
+    new += [(4000 + i, "".join(rng.choices("дабвгежз ", k=300)), None) for i in range(20)]
+    df = spark.createDataFrame(rows + new, "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in identify_languages(df, fit_languages(df)).collect()}
+    assert [got[i].accepted for i, _, _ in new[:90]] == [True, True, False] * 30
+    assert not any(got[i].accepted for i, _, _ in new[90:])
+
+
 def test_without_labels_everything_is_unknown(spark):
     df = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert [(r.language, r.score) for r in identify_languages(df, fit_languages(df)).collect()] == [("und", 0.0)]
