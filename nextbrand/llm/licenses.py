@@ -41,6 +41,17 @@ class Template:
     keys: tuple[str, ...]
 
 
+def _foundation_notices(label: str, name: str, version: str) -> tuple[Template, ...]:
+    """The Free Software Foundation's notices: this version or any later one, and this version only."""
+    published, numbered = f"gnu {name} as published by the free software foundation", f"version {version} of the license"
+    only = f"gnu {name} version {version} as published by the free software foundation"
+    return (
+        Template(label, f"under the terms of the {published} either {numbered}", (published, numbered)),
+        Template(label, f"under the terms of the {published} {numbered}", (published, f"foundation {numbered}")),
+        Template(label, f"under the terms of the {only}", (only,)),
+    )
+
+
 # Notices by which common public licences are applied to a work.
 TEMPLATES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", ("permission is hereby granted",)),
@@ -55,6 +66,13 @@ TEMPLATES = (
     Template("cc-by", "licensed under a creative commons attribution 4 0 international license", ("creative commons attribution 4 0",)),
     Template("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license", ("creative commons attribution sharealike",)),
     Template("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", ("creative commons attribution noncommercial",)),
+    *_foundation_notices("gpl-2", "general public license", "2"),
+    *_foundation_notices("gpl-3", "general public license", "3"),
+    *_foundation_notices("lgpl-2", "library general public license", "2"),
+    *_foundation_notices("lgpl-2", "lesser general public license", "2"),
+    *_foundation_notices("lgpl-2.1", "lesser general public license", "2 1"),
+    *_foundation_notices("lgpl-3", "lesser general public license", "3"),
+    *_foundation_notices("agpl-3", "affero general public license", "3"),
 )
 
 # Rare words per template that propose a place, and how many must agree on it.

@@ -43,6 +43,27 @@ def test_licenses_find_every_phrase_and_notice(spark):
     assert found[6].notice_labels == []
 
 
+def test_standard_notices_of_the_gnu_licenses(spark):
+    head = " * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU "
+    by = " as published by\n * the Free Software Foundation"
+    later = " of the License, or\n * (at your option) any later version."
+    texts = {
+        f"{head}General Public License{by}, either version 3{later}": ["gpl-3"],
+        f"{head}General Public License{by}; either version 2{later}": ["gpl-2"],
+        f"{head}General Public License{by}; version 2 of the License.": ["gpl-2"],
+        f"{head}General Public License version 2{by}.": ["gpl-2"],
+        f"{head}Library General Public License{by}; either version 2{later}": ["lgpl-2"],
+        f"{head}Lesser General Public License{by}; either version 2{later}": ["lgpl-2"],
+        f"{head}Lesser General Public License{by}; either version 2.1{later}": ["lgpl-2.1"],
+        f"{head}Lesser General Public License{by}, either version 3{later}": ["lgpl-3"],
+        f"{head}Affero General Public License{by}, either version 3{later}": ["agpl-3"],
+        f"{head}General Public License{by}.": [],
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.notice_labels for r in scan_licenses(df).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_licenses_of_an_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
