@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nextbrand.llm.centroid_clusters import cluster_vectors
 from nextbrand.llm.decontamination import find_benchmark_passages
 from nextbrand.llm.exact_copies import find_exact_copies
 from nextbrand.llm.hidden_markov import score_texts
@@ -20,11 +21,15 @@ from nextbrand.llm.mixing import mix_sources
 from nextbrand.llm.ngram_join import link_similar_texts
 from nextbrand.llm.repeated_passages import remove_repeated_passages
 from nextbrand.llm.secret_scan import KINDS, scan_secrets
+from nextbrand.llm.target_resampling import resample_towards
 from nextbrand.llm.token_files import read_token_files, write_token_files
+from nextbrand.llm.url_reputation import judge_urls
 from nextbrand.runtime import fresh_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+# Host, path and verdict of the url rules.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,3 +131,26 @@ def licenses(spark: SparkSession, folder: str) -> DataFrame:
         joined(F.concat("phrase_labels", "notice_labels")).alias("labels"),
         F.when(F.size(starts) > 0, 1.0).otherwise(F.coalesce(F.array_max("notice_shares"), F.lit(0.0))).alias("score"),
     )
+
+
+def target_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, n_features, weight, score, rank: the twentieth of the documents drawn as most like the benchmark."""
+    return resample_towards(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet")).select(
+        "doc_id", "n_features", "weight", "score", "rank"
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """page_id, host, path, rule, verdict of every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), rules)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256 of every complete vector."""
+    found = cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row per cluster.
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.join(F.broadcast(sums), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
