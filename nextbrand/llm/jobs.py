@@ -28,8 +28,13 @@ from nextbrand.runtime import fresh_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-# Host, path and verdict of the url rules.
-URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
+URL_RULES = """SELECT * FROM VALUES
+    ('com', '/', 'allow'),
+    ('example.com', '/en/', 'block'),
+    ('www.example.com', '/en/', 'allow'),
+    ('net', '/es/', 'block'),
+    ('net', '/fr/', 'block')
+    AS rules (host, path, verdict)"""
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,8 +147,7 @@ def target_resample(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """page_id, host, path, rule, verdict of every page."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), rules)
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), spark.sql(URL_RULES))
 
 
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
