@@ -24,34 +24,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextbrand.llm.textbytes import column_bytes, map_texts, mix, text_slices
+from nextbrand.llm.textbytes import column_bytes, kept_in_worker, map_texts, mix, text_slices
 
 UNKNOWN = "und"
 ORDER = 5
 SAMPLE_ROWS = 1000
 DISCOUNT = 0.75
 # Text bytes treated at once; every character has some ten 64-bit keys.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 300_000
 # Every tenth sampled text calibrates instead of being counted.
 CALIBRATE_EVERY = 10
 # The limit of plausible texts: a quantile of the held-out ones and a margin, from so many texts at least.
 LIMIT_QUANTILE, LIMIT_MARGIN, LIMIT_TEXTS = 0.75, 1.2, 5
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
-_tables: dict[str, np.ndarray] = {}
 
 
 def _letter_table() -> np.ndarray:
     """For every code point its lower-case letter, or 0 if it is no letter."""
-    if "letters" not in _tables:
-        table = np.zeros(0x110000, np.uint32)
-        for point in range(0x110000):
-            char = chr(point)
-            if char.isalpha():
-                low = char.lower()
-                table[point] = ord(low) if len(low) == 1 else point
-        _tables["letters"] = table
-    return _tables["letters"]
+    table = np.zeros(0x110000, np.uint32)
+    for point in range(0x110000):
+        char = chr(point)
+        if char.isalpha():
+            low = char.lower()
+            table[point] = ord(low) if len(low) == 1 else point
+    return table
 
 
 def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +56,7 @@ def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     text_of_byte = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     owner = text_of_byte[(data & 0xC0) != 0x80]
-    letters = _letter_table()[points]
+    letters = kept_in_worker(_letter_table, _letter_table)[points]
     is_letter = letters > 0
     first = is_letter.copy()
     first[1:] &= ~(is_letter[:-1] & (owner[1:] == owner[:-1]))

@@ -29,6 +29,20 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**64, 256, dtype=np.uint64)
 
 
+_kept: dict[object, object] = {}
+
+
+def kept_in_worker(key: object, make: Callable[[], object]) -> object:
+    """What ``make`` builds, kept from task to task until the worker needs something else.
+
+    Spark reuses Python workers for all stages, so only one such object stays in memory.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes of all texts, offsets): text ``i`` is ``bytes[offsets[i]:offsets[i + 1]]``."""
     column = column.cast(pa.large_string()).fill_null("")

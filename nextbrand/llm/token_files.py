@@ -19,7 +19,6 @@ are not written. Rows that repeat an id are all written, next to each other.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import struct
@@ -34,7 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from nextbrand.llm.textbytes import column_bytes, ragged_indices, text_slices
+from nextbrand.llm.textbytes import column_bytes, kept_in_worker, ragged_indices, text_slices
 from nextbrand.runtime import materialize
 
 SKIPPABLE_IDS, SKIPPABLE_TABLE = 0x184D2A5D, 0x184D2A5E
@@ -146,12 +145,6 @@ class TextEncoder:
         return np.flatnonzero(bound)
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(path: str) -> TextEncoder:
-    """One encoder per Python worker, kept from task to task."""
-    return TextEncoder(path)
-
-
 def _frames_to_file(ids: list[int], frames: list[bytes], entries: list[tuple[int, int, int]]) -> bytes:
     """A whole file but for its closing magic number."""
     id_frame = struct.pack("<II", SKIPPABLE_IDS, 8 * len(ids)) + np.array(ids, "<i8").tobytes()
@@ -169,7 +162,7 @@ def write_token_files(
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pack = _encoder(tokenizer_path), zstandard.ZstdCompressor(level=1)
+        encoder, pack = kept_in_worker((TextEncoder, tokenizer_path), lambda: TextEncoder(tokenizer_path)), zstandard.ZstdCompressor(level=1)
         end = struct.pack("<I", end_id)
         ids, frames, entries, size = [], [], [], 0
         for part in text_slices(batches):
