@@ -12,7 +12,8 @@ Training rows are a bounded sample: at most ``sample_rows`` texts per language,
 by a hash of the id. Characters are lower-cased, and every run of non-letters counts as one blank.
 
 NULL and empty texts have no letter. Rows with a NULL label are never learned from. With
-no labelled row at all, every text is rejected with score 0.
+no labelled row at all, every text is ``und`` with score 0, and those with letters are accepted, as
+there is nothing to tell them from. Repeated rows are treated one by one.
 """
 
 from __future__ import annotations
@@ -145,7 +146,8 @@ class LanguageModels:
         """(best language or -1 without letters, score, whether its cross-entropy is plausible)."""
         n = len(offsets) - 1
         if not self.languages:
-            return np.full(n, -1), np.zeros(n), np.zeros(n, bool)
+            _, owner = letter_runs(data, offsets)
+            return np.full(n, -1), np.zeros(n), np.bincount(owner, minlength=n) > 0
         entropy, sizes = self.cross_entropy(data, offsets)
         best = np.argmin(entropy, axis=1)
         gap = (entropy - entropy.min(axis=1, keepdims=True)) * np.sqrt(sizes)[:, None] * self.scale

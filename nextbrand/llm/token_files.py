@@ -3,7 +3,7 @@
 File layout, readable by any zstandard tool:
 
 * one independent frame per document with its token ids as little-endian unsigned
-  32-bit integers, in ascending id order;
+  32-bit integers, in the order asked for;
 * one skippable frame with the ids of those documents as little-endian signed 64-bit integers;
 * a seek table in a skippable frame: compressed size, plain size and XXH64 checksum of
   every frame, the number of frames, a descriptor byte and the closing magic number.
@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -154,11 +154,19 @@ def _frames_to_file(ids: list[int], frames: list[bytes], entries: list[tuple[int
 
 
 def write_token_files(
-    df: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", file_bytes: int = 4_000_000
+    df: DataFrame,
+    path: str,
+    tokenizer_path: str,
+    end_id: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    file_bytes: int = 4_000_000,
+    order: Column | None = None,
 ) -> None:
     """Encode every text, append ``end_id``, and write files of about ``file_bytes`` under ``path``.
 
-    Files follow each other in id order, as do the documents in a file.
+    Files follow each other in the order of ``order``, as do the documents in a file: by
+    id unless it is given. ``F.rand(seed)`` mixes all documents.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,9 +188,10 @@ def write_token_files(
         if ids:
             yield pa.RecordBatch.from_arrays([pa.array([_frames_to_file(ids, frames, entries)], pa.binary())], names=["value"])
 
-    rows = df.select(df[id_col].cast("long").alias("id"), df[text_col].alias("text")).where(F.col("id").isNotNull())
+    key = df[id_col].cast("long")
+    rows = df.select(key.alias("id"), df[text_col].alias("text"), (key if order is None else order).alias("order")).where(F.col("id").isNotNull())
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    files = rows.repartitionByRange(parts, "id").sortWithinPartitions("id").mapInArrow(build, "value binary")
+    files = rows.repartitionByRange(parts, "order").sortWithinPartitions("order").select("id", "text").mapInArrow(build, "value binary")
     files.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 1).option("encoding", "ISO-8859-1").option(
         "lineSep", CLOSING_MAGIC.decode("latin-1")
     ).text(path)
@@ -211,8 +220,8 @@ def read_token_files(spark: SparkSession, path: str, ids: list[int] | None = Non
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                keys, _, entries = seek_table(memoryview(content.as_buffer()).cast("B"))
-                yield pa.RecordBatch.from_pylist([{"path": name, "first": int(keys[0]), "total": int(entries[:, 1].sum()) // 4}])
+                _, _, entries = seek_table(memoryview(content.as_buffer()).cast("B"))
+                yield pa.RecordBatch.from_pylist([{"path": name, "total": int(entries[:, 1].sum()) // 4}])
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
@@ -234,8 +243,10 @@ def read_token_files(spark: SparkSession, path: str, ids: list[int] | None = Non
                     )
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    earlier = Window.orderBy("first", "path").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.mapInArrow(totals, "path string, first long, total long").select(
+    # The writer names a file by its task and its place in that task.
+    place = [F.regexp_extract("path", pattern, 1).cast("int") for pattern in (r"part-(\d+)-[^/]*$", r"-c(\d+)[^/-]*$")]
+    earlier = Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.mapInArrow(totals, "path string, total long").select(
         "path", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset")
     )
     # Written first, so that Spark knows this list's size and moves no tokens to join a short one.

@@ -44,7 +44,8 @@ def test_wrong_labels_and_rare_languages_leave_foreign_texts_out(spark):
     assert not any(got[i].accepted for i, _, _ in new[90:])
 
 
-def test_without_labels_everything_is_unknown(spark):
-    df = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
-    assert [(r.language, r.score) for r in identify_languages(df, fit_languages(df)).collect()] == [("und", 0.0)]
+def test_without_labels_all_texts_with_letters_are_accepted(spark):
+    df = spark.createDataFrame([(1, "some text", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    got = identify_languages(df, fit_languages(df)).orderBy("doc_id").collect()
+    assert [(r.language, r.score, r.accepted) for r in got] == [("und", 0.0, True), ("und", 0.0, False), ("und", 0.0, False)]
     assert identify_languages(df.limit(0), fit_languages(df.limit(0))).count() == 0
