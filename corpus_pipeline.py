@@ -4,6 +4,10 @@
 what the one before kept, decides about whole documents, and its result is written as
 Parquet and read again, so a failure costs one stage. All stages but the last return the
 columns of ``documents``.
+
+NULL and empty texts have no letters, so the first stage drops them. Of rows that repeat
+an id and text all stay or all go. If no document has a language label, all with letters stay. An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,6 +23,9 @@ from nextbrand.llm.ngram_join import link_similar_texts
 from nextbrand.llm.token_files import read_token_files, write_token_files
 from nextbrand.runtime import fresh_folder, materialize
 
+# Seed of the order in which the mix is written, so that copies of a document lie far apart.
+ORDER_SEED = 42
+
 
 def without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
     """The documents whose id is not in ``ids``; documents without an id stay.
@@ -52,9 +59,9 @@ def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write the mix as token files; return (doc_id, start, n_tokens, ids_crc32) as read from them."""
+    """Write the mix as token files in random order; return (doc_id, start, n_tokens, ids_crc32) as read from them."""
     path = fresh_folder(spark, "corpus-tokens")
-    write_token_files(docs, path, tokenizer_path(), END_ID)
+    write_token_files(docs, path, tokenizer_path(), END_ID, order=F.rand(ORDER_SEED))
     return read_token_files(spark, path).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
 
