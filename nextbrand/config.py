@@ -44,8 +44,6 @@ class Config:
     rows_per_training_partition: int = 500_000
     # Hash-prefix buckets used to spread ranked windows over many tasks.
     rank_bucket_hex_digits: int = 3
-    # Largest vocabulary of one list feature kept in a model.
-    max_vocabulary: int = 5_000_000
 
 
 DEFAULT = Config()

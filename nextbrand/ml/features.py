@@ -8,8 +8,8 @@
   rows get the whole-training-split statistic, unseen values the prior.
 * age is filled with the training median.
 
-Everything is a grouped aggregate or a join on (feature, value) keys; running
-totals use digest buckets, so a dominant value such as one gender is spread
+Everything is a grouped aggregate or a join on (feature, value) keys, so dictionaries may
+have any size; running totals use digest buckets, so a dominant value such as one gender is spread
 over many tasks.
 """
 
@@ -163,38 +163,13 @@ def unseen_categories(
     return counts.withColumn("_seen", seen).where(~F.col("_seen")).select("feature", "value", "split", "rows")
 
 
-def vocabulary(dictionary: DataFrame, feature: str, limit: int) -> list[str]:
-    """Tokens of one feature in index order, for the vectorizer; bounded by ``limit``."""
-    rows = (
-        dictionary.where(F.col("feature") == feature)
-        .select("index", "token")
-        .orderBy("index")
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
-        raise ValueError(f"dictionary of {feature} exceeds {limit} tokens")
-    return [r["token"] for r in rows]
-
-
-def encoded_categories_for_scoring(
+def encoded_categories(
     rows: DataFrame, stats: DataFrame, prior: float, columns: list[str] = list(DEFAULT.categorical_features)
 ) -> DataFrame:
-    """Adds te_<column> from whole-training-split statistics; unseen values get the prior."""
-    out = rows
-    for c in columns:
-        s = stats.where(F.col("feature") == c).select(F.col("value").alias(f"_v_{c}"), F.col("encoded").alias(f"te_{c}"))
-        out = out.join(s, out[c] == s[f"_v_{c}"], "left").drop(f"_v_{c}")
-        out = out.withColumn(f"te_{c}", F.coalesce(F.col(f"te_{c}"), F.lit(prior)))
-    return out
-
-
-def encoded_categories_for_training(
-    train_rows: DataFrame, ordered: DataFrame, columns: list[str] = list(DEFAULT.categorical_features)
-) -> DataFrame:
-    """Adds te_<column> from ordered statistics (earlier training rows only)."""
-    wide = ordered.groupBy("user_id").pivot("feature", columns).agg(F.first("encoded"))
-    for c in columns:
-        wide = wide.withColumnRenamed(c, f"te_{c}")
-    return train_rows.join(wide, "user_id", "inner")
-
+    """(user_id, feature, encoded) from whole-training-split statistics; unseen values get the prior."""
+    known = stats.select("feature", "value", "encoded")
+    return (
+        _long_values(rows, columns, ["user_id"])
+        .join(known, ["feature", "value"], "left")
+        .select("user_id", "feature", F.coalesce("encoded", F.lit(prior)).alias("encoded"))
+    )

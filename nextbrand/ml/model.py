@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from nextbrand.config import DEFAULT, Config
 from nextbrand.functions import metrics as mx
 from nextbrand.ml import features as fe
+from nextbrand.runtime import fresh_folder, materialize
 
 PARAMS_SCHEMA = T.StructType(
     [
@@ -45,49 +46,91 @@ class Encoders:
     stats: DataFrame
     prior: float
     median_age: float | None
-    vocabularies: dict[str, list[str]]
+    # Tokens of each list feature in the dictionary.
+    sizes: dict[str, int]
+
+    def first_positions(self, config: Config = DEFAULT) -> dict[str, int]:
+        """Where each feature starts in a vector: age, categories, then the tokens of each list."""
+        out, at = {"age": 0}, 1
+        for c in config.categorical_features:
+            out[c], at = at, at + 1
+        for c in config.list_features:
+            out[c], at = at, at + self.sizes.get(c, 0)
+        return out | {"end": at}
+
+
+def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
+    return {r["feature"]: r["count"] for r in dictionary.groupBy("feature").count().collect()}
 
 
 def fit_encoders(train_rows: DataFrame, config: Config = DEFAULT) -> Encoders:
+    spark = train_rows.sparkSession
     prior = fe.training_prior(train_rows).first()["prior"] or 0.0
-    dictionary = fe.token_dictionary(train_rows, list(config.list_features))
+    # Written, so that the planner knows their sizes when rows join them.
+    dictionary = materialize(fe.token_dictionary(train_rows, list(config.list_features)), spark, "token_dictionary")
     stats = fe.category_target_stats(
         train_rows, prior, list(config.categorical_features), config.encoding_prior_weight
     )
     med = fe.median_age(train_rows).first()["median_age"]
-    vocab = {c: fe.vocabulary(dictionary, c, config.max_vocabulary) for c in config.list_features}
-    return Encoders(dictionary, stats, prior, med, vocab)
-
-
-def _assemble(rows: DataFrame, enc: Encoders, config: Config) -> DataFrame:
-    """Adds ``features``: filled age, encoded categories, then token flags of each list."""
-    out = rows.withColumn("_age", F.coalesce(F.col("age").cast("double"), F.lit(enc.median_age).cast("double")))
-    out = out.withColumn("_age", F.coalesce(F.col("_age"), F.lit(0.0)))
-    bows = []
-    for c in config.list_features:
-        vectorizer = CountVectorizerModel.from_vocabulary(
-            enc.vocabularies[c] or [config.missing_token], inputCol=c, outputCol=f"_bow_{c}", binary=True
-        )
-        out = vectorizer.transform(out)
-        bows.append(f"_bow_{c}")
-    inputs = ["_age", *[f"te_{c}" for c in config.categorical_features], *bows]
-    out = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep").transform(out)
-    return out.drop("_age", *bows, *[f"te_{c}" for c in config.categorical_features])
+    return Encoders(dictionary, materialize(stats, spark, "category_stats"), prior, med, dictionary_sizes(dictionary))
+
+
+def _assemble(rows: DataFrame, categories: DataFrame, enc: Encoders, config: Config) -> DataFrame:
+    """``rows`` without their feature columns, with ``features`` in the stored form of a sparse vector.
+
+    A vector holds the filled age, the encoded categories, then the token flags of each
+    list. ``categories`` is (user_id, feature, encoded).
+    """
+    at = enc.first_positions(config)
+    first = F.create_map(*[F.lit(x) for pair in at.items() for x in pair])
+    tokens = fe.bag_of_words(rows, enc.dictionary, list(config.list_features))
+    entries = categories.select("user_id", first[F.col("feature")].alias("i"), F.col("encoded").alias("x")).unionByName(
+        tokens.select("user_id", (first[F.col("feature")] + F.col("index")).alias("i"), F.lit(1.0).alias("x"))
+    )
+    lists = entries.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("_e"))
+    age = F.coalesce(F.col("age").cast("double"), F.lit(enc.median_age).cast("double"), F.lit(0.0))
+    sparse = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(at["end"]).alias("size"),
+        F.concat(F.array(F.lit(0)), F.col("_e.i")).alias("indices"),
+        F.concat(F.array(age), F.col("_e.x")).alias("values"),
+    )
+    used = {*config.categorical_features, *config.numeric_features, *config.list_features}
+    return rows.join(lists, "user_id").select(*[c for c in rows.columns if c not in used], sparse.alias("features"))
+
+
+def read_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table with ``features`` as vectors, the type that MLlib takes.
+
+    Parquet stores a vector as the struct that this column is written as.
+    """
+    stored = spark.read.parquet(path).schema
+    fields = [T.StructField(f.name, VectorUDT() if f.name == "features" else f.dataType) for f in stored]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
+def as_vectors(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return read_vectors(df.sparkSession, path)
+
+
+def stored_vectors(rows: DataFrame, enc: Encoders, config: Config = DEFAULT) -> DataFrame:
+    """Rows with their sparse feature vectors as (type, size, indices, values)."""
+    categories = fe.encoded_categories(rows, enc.stats, enc.prior, list(config.categorical_features))
+    return _assemble(rows, categories, enc, config)
 
 
 def scoring_vectors(rows: DataFrame, enc: Encoders, config: Config = DEFAULT) -> DataFrame:
-    """Feature vectors of any rows, with whole-training-split category statistics."""
-    with_te = fe.encoded_categories_for_scoring(rows, enc.stats, enc.prior, list(config.categorical_features))
-    return _assemble(with_te, enc, config)
+    """Feature vectors of any rows, with whole-training-split category statistics; written once."""
+    return as_vectors(stored_vectors(rows, enc, config), fresh_folder(rows.sparkSession, "scoring_vectors"))
 
 
 def training_vectors(train_rows: DataFrame, enc: Encoders, config: Config = DEFAULT) -> DataFrame:
-    """Feature vectors of training rows (ordered statistics) with their class weight."""
+    """Stored feature vectors of training rows (ordered statistics) with their class weight."""
     ordered = fe.ordered_target_stats(train_rows, enc.prior, list(config.categorical_features), config)
-    with_te = fe.encoded_categories_for_training(train_rows, ordered, list(config.categorical_features))
     weights = fe.class_weights(train_rows).select("target", "weight")
     # One row per class: a checked, tiny table.
-    return _assemble(with_te, enc, config).join(F.broadcast(weights), "target", "inner")
+    return _assemble(train_rows, ordered.select("user_id", "feature", "encoded"), enc, config).join(F.broadcast(weights), "target", "inner")
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
@@ -138,7 +181,7 @@ class PropensityModel:
         return with_c.withColumn("probabilities", F.transform(_prefix_sums(F.col("_c")), _probability)).drop("_c")
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Rows with ``probability`` (class 1) and ``prediction`` (probability > threshold)."""
+        """Rows without their feature columns, with ``probability`` (class 1) and ``prediction`` (probability > threshold)."""
         scored = self.probability_of(scoring_vectors(rows, self.enc, self.config)).drop("features")
         return scored.withColumn("prediction", (F.col("probability") > self.config.threshold).cast("int"))
 
@@ -161,8 +204,7 @@ class PropensityModel:
         dictionary = spark.read.parquet(f"{path}/dictionary")
         stats = spark.read.parquet(f"{path}/category_stats")
         p = spark.read.schema(PARAMS_SCHEMA).json(f"{path}/params").first()
-        vocab = {c: fe.vocabulary(dictionary, c, config.max_vocabulary) for c in config.list_features}
-        enc = Encoders(dictionary, stats, p["prior"], p["median_age"], vocab)
+        enc = Encoders(dictionary, stats, p["prior"], p["median_age"], dictionary_sizes(dictionary))
         return cls(gbt, enc, p["n_rounds"], config)
 
 

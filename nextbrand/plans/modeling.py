@@ -12,7 +12,6 @@ from __future__ import annotations
 import threading
 from dataclasses import dataclass
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,7 +65,7 @@ def train_and_save(labelled: DataFrame, root: str, config: Config = DEFAULT) ->
     enc = md.fit_encoders(train, config)
     # A fixed layout (hash of user_id, sorted) makes the fit independent of session settings.
     parts = max(1, -(-train.count() // config.rows_per_training_partition))
-    train_vectors = _write_read(
+    train_vectors = md.as_vectors(
         md.training_vectors(train, enc, config)
         .select("user_id", "target", "weight", "features")
         .repartition(parts, "user_id")
@@ -204,8 +203,11 @@ def campaign_top_customers(spark: SparkSession, folder: str, config: Config = DE
 
 
 def feature_vectors(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
-    """Each customer's numeric feature vector as the kept model sees it, with split and target."""
+    """Each customer's sparse feature vector as the kept model sees it, with split and target.
+
+    ``indices`` are the positions in a vector of ``size`` numbers that ``values`` stand at; all others are 0.
+    """
     run = trained(spark, folder, config)
     rows = labelled_training_table(spark, folder, config)
-    vec = md.scoring_vectors(rows.select("user_id", "split", "target", *_feature_columns(config)), run.model.enc, config)
-    return vec.select("user_id", "split", "target", vector_to_array("features").alias("features"))
+    vec = md.stored_vectors(rows.select("user_id", "split", "target", *_feature_columns(config)), run.model.enc, config)
+    return vec.select("user_id", "split", "target", "features.size", "features.indices", "features.values")

@@ -91,7 +91,7 @@ def test_kept_model_is_the_prefix_of_the_full_fit(spark, run):
 
 def test_full_fit_matches_mllib_probability(spark, run):
     result, labelled, root = run
-    vec = spark.read.parquet(f"{root}/train_vectors")
+    vec = md.read_vectors(spark, f"{root}/train_vectors")
     full = md.PropensityModel(result.model.gbt, result.model.enc, len(result.model.gbt.trees), CONFIG)
     ours = full.probability_of(vec).select("user_id", "probability")
     from pyspark.ml.functions import vector_to_array
@@ -99,3 +99,37 @@ def test_full_fit_matches_mllib_probability(spark, run):
     theirs = result.model.gbt.transform(vec).select("user_id", vector_to_array("probability")[1].alias("q"))
     for r in ours.join(theirs, "user_id").collect():
         assert r["probability"] == pytest.approx(r["q"], abs=1e-12)
+
+
+def test_vectors_equal_those_of_mllib_transformers(spark, run):
+    """The joined vectors against CountVectorizer and VectorAssembler over collected dictionaries."""
+    from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+
+    result, labelled, _ = run
+    enc = result.model.enc
+    # An unseen category, an unseen token, a repeated token and a missing age.
+    odd = spark.createDataFrame([(-1, "?", "US", "City 1", None, ["Marker", "new", "Marker"], ["Women"], ["Tops"])], "user_id long, gender string, country string, city string, age double, brand array<string>, department array<string>, category array<string>")
+    rows = labelled.select(odd.columns).unionByName(odd)
+    stats = {(r["feature"], r["value"]): r["encoded"] for r in enc.stats.collect()}
+    words = enc.dictionary.orderBy("index").collect()
+    plain = rows.fillna({"age": enc.median_age})
+    for c in CONFIG.categorical_features:
+        pairs = [(v, e) for (f, v), e in stats.items() if f == c]
+        plain = plain.join(spark.createDataFrame(pairs, f"{c} string, te_{c} double"), c, "left").fillna({f"te_{c}": enc.prior})
+    for c in CONFIG.list_features:
+        tokens = [r["token"] for r in words if r["feature"] == c]
+        plain = CountVectorizerModel.from_vocabulary(tokens, inputCol=c, outputCol=f"bow_{c}", binary=True).transform(plain)
+    inputs = ["age", *[f"te_{c}" for c in CONFIG.categorical_features], *[f"bow_{c}" for c in CONFIG.list_features]]
+    want = {r["user_id"]: r["v"] for r in VectorAssembler(inputCols=inputs, outputCol="v").transform(plain).select("user_id", "v").collect()}
+    got = {r["user_id"]: r["features"] for r in md.scoring_vectors(rows, enc, CONFIG).collect()}
+    assert len(want) == labelled.count() + 1 and got.keys() == want.keys()
+    assert all(got[k].toArray().tolist() == want[k].toArray().tolist() for k in want)
+
+
+def test_second_fit_gives_equal_scores(spark, run, tmp_path):
+    result, labelled, root = run
+    again = modeling.train_and_save(labelled, str(tmp_path / "again"), CONFIG)
+    assert again.best_iteration == result.best_iteration
+    before = {r["user_id"]: r["probability"] for r in spark.read.parquet(f"{root}/scored").collect()}
+    after = {r["user_id"]: r["probability"] for r in spark.read.parquet(f"{again.root}/scored").collect()}
+    assert before == after
