@@ -40,6 +40,9 @@ class Config:
     max_bins: int = 32
     model_seed: int = 42
     threshold: float = 0.5
+    # Regression over the next brand: L2 penalty and optimiser rounds.
+    brand_regularisation: float = 0.01
+    brand_rounds: int = 100
     # Training rows per partition of the boosted-tree input.
     rows_per_training_partition: int = 500_000
     # Hash-prefix buckets used to spread ranked windows over many tasks.

@@ -20,6 +20,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nextbrand.functions.ranking import running_totals_in_buckets
+
 # Ordered buckets for the exact AUC's running totals.
 AUC_BUCKETS = 1 << 16
 
@@ -60,7 +62,7 @@ def hard_label_auc_from_counts(tp: Column, fp: Column, fn: Column, tn: Column) -
     return F.when((pos > 0) & (neg > 0), (tp / pos + tn / neg) / 2.0)
 
 
-def _monotone_bucket(score: Column, buckets: int) -> Column:
+def monotone_bucket(score: Column, buckets: int) -> Column:
     """Non-decreasing map of any double to 0..buckets-1 (atan squashes the whole line)."""
     unit = F.atan(score) / F.lit(math.pi) + F.lit(0.5)
     return F.least(F.floor(unit * F.lit(buckets)).cast("long"), F.lit(buckets - 1))
@@ -83,7 +85,7 @@ def exact_auc(
     rows = df.where(F.col(label).isNotNull() & F.col(score).isNotNull())
     per_score = rows.groupBy(*groups, score).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg")
-    ).withColumn("_b", _monotone_bucket(F.col(score), buckets))
+    ).withColumn("_b", monotone_bucket(F.col(score), buckets))
     per_bucket = per_score.groupBy(*groups, "_b").agg(F.sum("_neg").alias("_bneg"))
     earlier_buckets = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*groups, "_b", F.coalesce(F.sum("_bneg").over(earlier_buckets), F.lit(0)).alias("_off"))
@@ -116,6 +118,22 @@ def exact_auc(
     )
 
 
+def exact_percentiles(df: DataFrame, groups: list[str], value: str, percents: list[int], buckets: int = AUC_BUCKETS) -> DataFrame:
+    """(groups..., rows, p<percent>...): the smallest value that at least so many percent of the group's rows don't exceed.
+
+    Equal values are counted first, then ranked in two levels like the scores of ``exact_auc``, so
+    a huge group is spread over many tasks. Rows with a NULL value are ignored.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = counts.groupBy(*groups).agg(F.sum("_n").alias("rows"))
+    with_bucket = counts.withColumn("_bucket", monotone_bucket(F.col(value), buckets))
+    ranked = running_totals_in_buckets(with_bucket, groups, [F.col(value)], {"_below": F.col("_n")}).join(sizes, groups)
+    reached = (F.col("_below") + F.col("_n")) * 100
+    return ranked.groupBy(*groups).agg(
+        F.first("rows").alias("rows"), *[F.min(F.when(reached >= F.col("rows") * p, F.col(value))).alias(f"p{p}") for p in percents]
+    )
+
+
 def binned_auc(
     df: DataFrame,
     label: str = "target",

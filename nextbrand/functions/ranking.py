@@ -82,14 +82,15 @@ def bucketed_running_totals(
     rows (0 for the first row of a group).
     """
     with_bucket = df.withColumn("_bucket", F.substring(F.col(digest), 1, hex_digits))
+    return running_totals_in_buckets(with_bucket, groups, [F.col(digest), F.col(tiebreak)], values)
+
+
+def running_totals_in_buckets(with_bucket: DataFrame, groups: list[str], order: list[Column], values: dict[str, Column]) -> DataFrame:
+    """The same for rows with any ``_bucket`` whose order agrees with ``order``; the column is dropped."""
     for k, v in values.items():
         with_bucket = with_bucket.withColumn(f"_v_{k}", v)
     offsets = _bucket_offsets(with_bucket, groups, {k: F.sum(f"_v_{k}") for k in values})
-    before = (
-        Window.partitionBy(*groups, "_bucket")
-        .orderBy(F.col(digest), F.col(tiebreak))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    before = Window.partitionBy(*groups, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     out = with_bucket.join(offsets, [*groups, "_bucket"], "inner")
     for k in values:
         out = out.withColumn(k, F.col(f"_off_{k}") + F.coalesce(F.sum(f"_v_{k}").over(before), F.lit(0)))

@@ -189,23 +189,27 @@ class PropensityModel:
         return PropensityModel(self.gbt, self.enc, n_rounds, self.config)
 
     def save(self, path: str) -> None:
-        spark = self.enc.dictionary.sparkSession
         self.gbt.write().save(f"{path}/trees")
-        self.enc.dictionary.write.parquet(f"{path}/dictionary")
-        self.enc.stats.write.parquet(f"{path}/category_stats")
-        spark.createDataFrame(
-            [(float(self.enc.prior), None if self.enc.median_age is None else float(self.enc.median_age), int(self.n_rounds))],
-            PARAMS_SCHEMA,
-        ).coalesce(1).write.json(f"{path}/params")
+        save_encoders(self.enc, path, self.n_rounds)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, config: Config = DEFAULT) -> "PropensityModel":
-        gbt = GBTClassificationModel.load(f"{path}/trees")
-        dictionary = spark.read.parquet(f"{path}/dictionary")
-        stats = spark.read.parquet(f"{path}/category_stats")
-        p = spark.read.schema(PARAMS_SCHEMA).json(f"{path}/params").first()
-        enc = Encoders(dictionary, stats, p["prior"], p["median_age"], dictionary_sizes(dictionary))
-        return cls(gbt, enc, p["n_rounds"], config)
+        enc, n_rounds = load_encoders(spark, path)
+        return cls(GBTClassificationModel.load(f"{path}/trees"), enc, n_rounds, config)
+
+
+def save_encoders(enc: Encoders, path: str, n_rounds: int | None = None) -> None:
+    """Write dictionary, category statistics and parameters beside a model's own files."""
+    enc.dictionary.write.parquet(f"{path}/dictionary")
+    enc.stats.write.parquet(f"{path}/category_stats")
+    params = [(float(enc.prior), None if enc.median_age is None else float(enc.median_age), n_rounds)]
+    enc.dictionary.sparkSession.createDataFrame(params, PARAMS_SCHEMA).coalesce(1).write.json(f"{path}/params")
+
+
+def load_encoders(spark: SparkSession, path: str) -> tuple[Encoders, int | None]:
+    dictionary = spark.read.parquet(f"{path}/dictionary")
+    p = spark.read.schema(PARAMS_SCHEMA).json(f"{path}/params").first()
+    return Encoders(dictionary, spark.read.parquet(f"{path}/category_stats"), p["prior"], p["median_age"], dictionary_sizes(dictionary)), p["n_rounds"]
 
 
 def fit_trees(train_vectors: DataFrame, config: Config = DEFAULT, max_iter: int | None = None) -> GBTClassificationModel:

@@ -19,9 +19,12 @@ from nextbrand.config import DEFAULT, Config
 from nextbrand.functions import metrics as mx
 from nextbrand.ml import features as fe
 from nextbrand.ml import model as md
-from nextbrand.plans.common import labelled_training_table, shop_version, stored_histories
-from nextbrand.runtime import fresh_folder
+from nextbrand.operators import sequences as sq
+from nextbrand.operators import split as sp
+from nextbrand.plans.common import labelled_training_table, shop_version, stored_histories, tables
+from nextbrand.runtime import fresh_folder, materialize
 from nextbrand.sources import files
+from nextbrand.sources.tables import ShopTables
 
 CAMPAIGN_SIZE = 1000
 
@@ -82,7 +85,7 @@ def train_and_save(labelled: DataFrame, root: str, config: Config = DEFAULT) ->
     best, best_auc = md.best_round(curve)
     kept = full.truncated(best + 1)
     kept.save(f"{root}/model")
-    scored = _write_read(kept.score(labelled.select("user_id", "split", "target", *_feature_columns(config))), f"{root}/scored")
+    scored = _write_read(kept.score(labelled.select("user_id", "split", "target", *feature_columns(config))), f"{root}/scored")
     report = split_report(scored, config.threshold)
     hard = {r["split"]: r["hard_label_auc"] for r in report.collect()}
     files.write_json_object(
@@ -92,7 +95,7 @@ def train_and_save(labelled: DataFrame, root: str, config: Config = DEFAULT) ->
     return TrainingRun(root, f"{root}/model", kept, curve, best, best_auc)
 
 
-def _feature_columns(config: Config) -> list[str]:
+def feature_columns(config: Config) -> list[str]:
     return [*config.categorical_features, *config.numeric_features, *config.list_features]
 
 
@@ -100,12 +103,27 @@ _lock = threading.RLock()
 _runs: dict[tuple, TrainingRun] = {}
 
 
-def trained(spark: SparkSession, folder: str, config: Config = DEFAULT) -> TrainingRun:
-    """The training run of ``folder`` in this application, fitted on first use."""
-    key = (spark.sparkContext.applicationId, shop_version(spark, folder), config)
+def past_items(t: ShopTables, cutoff: str | None) -> ShopTables:
+    """The tables with the items before a cutoff time or without a time, or with all of them."""
+    if cutoff is None:
+        return t
+    future = F.col("created_at") >= F.lit(cutoff).cast("timestamp")
+    return t.with_items(t.order_items.where(~F.coalesce(future, F.lit(False))))
+
+
+def trained(spark: SparkSession, folder: str, config: Config = DEFAULT, cutoff: str | None = None) -> TrainingRun:
+    """The training run of ``folder`` in this application, fitted on first use.
+
+    With ``cutoff`` it knows only the items of that past.
+    """
+    key = (spark.sparkContext.applicationId, shop_version(spark, folder), config, cutoff)
     with _lock:
         if key not in _runs:
-            labelled = labelled_training_table(spark, folder, config)
+            if cutoff is None:
+                labelled = labelled_training_table(spark, folder, config)
+            else:
+                rows = materialize(sq.training_table(past_items(tables(spark, folder), cutoff), config), spark, "past_training_table")
+                labelled = materialize(sp.three_way_split(rows, config=config), spark, "past_training_table")
             _runs[key] = train_and_save(labelled, fresh_folder(spark, "training_run"), config)
         return _runs[key]
 
@@ -150,7 +168,7 @@ def model_round_trip(spark: SparkSession, folder: str, config: Config = DEFAULT)
     """Scores of held-out customers before and after saving and loading the kept model."""
     run = trained(spark, folder, config)
     rows = labelled_training_table(spark, folder, config).where(F.col("split") != "train")
-    rows = rows.select("user_id", "split", *_feature_columns(config))
+    rows = rows.select("user_id", "split", *feature_columns(config))
     before = run.model.score(rows).select("user_id", "split", F.col("probability").alias("score_before"))
     path = fresh_folder(spark, "model_round_trip")
     run.model.save(path)
@@ -169,7 +187,7 @@ def evaluate_model_at(
     spark: SparkSession, model_path: str, labelled: DataFrame, out: str, config: Config = DEFAULT
 ) -> DataFrame:
     model = md.PropensityModel.load(spark, model_path, config)
-    test = labelled.where(F.col("split") == "test").select("user_id", "target", *_feature_columns(config))
+    test = labelled.where(F.col("split") == "test").select("user_id", "target", *feature_columns(config))
     scored = _write_read(model.score(test).select("target", "probability", "prediction"), f"{out}/scored")
     both = mx.exact_auc(scored, "target", "probability", threshold=config.threshold)
     metrics = mx.metrics_from_counts(both, ["roc_auc"]).select("roc_auc", "accuracy", "precision", "recall", "f1_score")
@@ -180,7 +198,7 @@ def evaluate_model_at(
 def customer_scores(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Probability that each buying customer's next purchase is a target brand, from full history."""
     run = trained(spark, folder, config)
-    histories = stored_histories(spark, folder, config).select("user_id", *_feature_columns(config))
+    histories = stored_histories(spark, folder, config).select("user_id", *feature_columns(config))
     path = fresh_folder(spark, "customer_scores")
     md.PropensityModel.load(spark, run.model_path, config).score(histories).select("user_id", F.col("probability").alias("score")).write.parquet(path)
     return spark.read.parquet(path)
@@ -209,5 +227,5 @@ def feature_vectors(spark: SparkSession, folder: str, config: Config = DEFAULT)
     """
     run = trained(spark, folder, config)
     rows = labelled_training_table(spark, folder, config)
-    vec = md.stored_vectors(rows.select("user_id", "split", "target", *_feature_columns(config)), run.model.enc, config)
+    vec = md.stored_vectors(rows.select("user_id", "split", "target", *feature_columns(config)), run.model.enc, config)
     return vec.select("user_id", "split", "target", "features.size", "features.indices", "features.values")

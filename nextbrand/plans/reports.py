@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextbrand.config import DEFAULT, Config
@@ -15,6 +15,7 @@ from nextbrand.plans.common import (
     SPLIT_CTE,
     TRAINING_TABLE_CTE,
     labelled_training_table,
+    stored_histories,
     stored_training_table,
     tables,
 )
@@ -144,6 +145,21 @@ def stage_row_counts(spark: SparkSession, folder: str, config: Config = DEFAULT)
     )
 
 
+def brand_transitions(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
+    """Which brand customers buy after which: moves between consecutive items, their customers and shares.
+
+    Moves are counted per customer before brands meet, so a dominant buyer adds one row per pair.
+    """
+    length = F.greatest(F.size("brand") - 1, F.lit(0))
+    pairs = F.arrays_zip(F.slice("brand", 1, length).alias("brand"), F.slice("brand", 2, length).alias("next_brand"))
+    moves = stored_histories(spark, folder, config).select("user_id", F.explode(pairs).alias("move")).select("user_id", "move.*")
+    per_customer = moves.groupBy("brand", "next_brand", "user_id").agg(F.count(F.lit(1)).alias("moves"))
+    counts = per_customer.groupBy("brand", "next_brand").agg(F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("customers"))
+    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("brand"))
+    marked = sq.mark_targets(counts.withColumn("share", share), "next_brand", sq.label_targets(tables(spark, folder).target_brands, config), "next_is_target")
+    return marked.select("brand", "next_brand", "moves", "customers", "share", "next_is_target")
+
+
 # DuckDB checks of the jobs above (default configuration).
 
 INPUT_QUALITY_REPORT_SQL = """WITH d AS (SELECT DISTINCT * FROM order_items),
@@ -223,3 +239,15 @@ UNION ALL SELECT 'positives', (SELECT sum(target) FROM labelled)
 UNION ALL SELECT 'train', (SELECT count(*) FROM labelled WHERE split = 'train')
 UNION ALL SELECT 'validation', (SELECT count(*) FROM labelled WHERE split = 'validation')
 UNION ALL SELECT 'test', (SELECT count(*) FROM labelled WHERE split = 'test')"""
+
+BRAND_TRANSITIONS_SQL = f"""WITH {TRAINING_TABLE_CTE},
+steps AS (
+  SELECT user_id, brand, lead(brand) OVER (PARTITION BY user_id ORDER BY created_at NULLS FIRST, id) AS next_brand FROM known
+),
+pairs AS (
+  SELECT brand, next_brand, count(*) AS moves, count(DISTINCT user_id) AS customers
+  FROM steps WHERE next_brand IS NOT NULL GROUP BY brand, next_brand
+)
+SELECT brand, next_brand, moves, customers, moves / sum(moves) OVER (PARTITION BY brand) AS share,
+       next_brand <> 'NA' AND next_brand IN (SELECT brand FROM target_brands) AS next_is_target
+FROM pairs"""

@@ -10,6 +10,7 @@ Metric files hold one JSON object each; NULL values are written as ``null``.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,12 +86,20 @@ def write_split_csvs(labelled: DataFrame, folder: str, config: Config = DEFAULT)
     )
 
 
+def split_lists(df: DataFrame, columns: list[str], delimiter: str) -> DataFrame:
+    """Turn joined text into lists again; every piece is kept unchanged, empty ones too."""
+    return df.withColumns({c: F.split(c, re.escape(delimiter)) for c in columns})
+
+
+def read_split_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of one split folder with the declared schema; an empty text cell is empty text."""
+    return spark.read.schema(SPLIT_CSV_SCHEMA).options(**_CSV_OPTIONS, multiLine="true").csv(path).fillna("")
+
+
 def read_split_csvs(spark: SparkSession, folder: str) -> DataFrame:
     """Read the split CSV folders back with the declared schema, tagging each row with its split."""
-    read = spark.read.schema(SPLIT_CSV_SCHEMA).options(**_CSV_OPTIONS, multiLine="true")
-    parts = [read.csv(f"{folder}/{name}").withColumn("split", F.lit(name)) for name in SPLITS]
-    # The text columns are never NULL, so an empty cell is empty text.
-    return reduce(DataFrame.unionByName, parts).fillna("").select("split", *[f.name for f in SPLIT_CSV_SCHEMA.fields])
+    parts = [read_split_csv(spark, f"{folder}/{name}").withColumn("split", F.lit(name)) for name in SPLITS]
+    return reduce(DataFrame.unionByName, parts).select("split", *[f.name for f in SPLIT_CSV_SCHEMA.fields])
 
 
 def write_dataset_csv(table: DataFrame, folder: str, config: Config = DEFAULT) -> None:
@@ -103,7 +112,7 @@ def write_dataset_csv(table: DataFrame, folder: str, config: Config = DEFAULT) -
 
 def read_dataset_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of ``<folder>/dataset``; only age can be NULL, so an empty text cell is empty text."""
-    return spark.read.schema(SPLIT_CSV_SCHEMA).options(**_CSV_OPTIONS, multiLine="true").csv(f"{folder}/dataset").fillna("")
+    return read_split_csv(spark, f"{folder}/dataset")
 
 
 METRICS_SCHEMA = T.StructType(

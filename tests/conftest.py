@@ -8,6 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from nextbrand.operators import sequences as sq
+from nextbrand.operators import split as sp
+from nextbrand.plans import modeling
+from tests.planted import CONFIG, planted_shop
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -37,3 +42,17 @@ def spark() -> SparkSession:
 def scratch() -> str:
     """A new, empty folder for one test."""
     return tempfile.mkdtemp(prefix="nextbrand-test-")
+
+
+@pytest.fixture(scope="session")
+def planted(spark):
+    """The tables of the planted shop."""
+    return planted_shop(spark)
+
+
+@pytest.fixture(scope="session")
+def run(planted, tmp_path_factory):
+    """(training run, labelled rows, folder) of a model of the planted shop."""
+    labelled = sp.three_way_split(sq.training_table(planted, CONFIG), config=CONFIG).cache()
+    root = str(tmp_path_factory.mktemp("run"))
+    return modeling.train_and_save(labelled, root, CONFIG), labelled, root
