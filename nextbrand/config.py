@@ -40,8 +40,8 @@ class Config:
     max_bins: int = 32
     model_seed: int = 42
     threshold: float = 0.5
-    # Regression over the next brand: L2 penalty and optimiser rounds.
-    brand_regularisation: float = 0.01
+    # Regression over the next brand: L2 penalties to choose from, and optimiser rounds.
+    brand_penalties: tuple[float, ...] = (0.01, 0.03, 0.1, 0.3)
     brand_rounds: int = 100
     # Training rows per partition of the boosted-tree input.
     rows_per_training_partition: int = 500_000

@@ -103,8 +103,8 @@ def exact_auc(
             F.sum(F.when(above, 0).otherwise(F.col("_neg"))).alias("tn"),
         ]
     agg = below.groupBy(*groups).agg(
-        F.sum("_pos").alias("positives"),
-        F.sum("_neg").alias("negatives"),
+        F.coalesce(F.sum("_pos"), F.lit(0)).alias("positives"),
+        F.coalesce(F.sum("_neg"), F.lit(0)).alias("negatives"),
         F.sum(F.col("_pos").cast("double") * (F.col("_below") + F.col("_neg") / 2.0)).alias("_wins"),
         *extra,
     )
@@ -141,22 +141,28 @@ def binned_auc(
     groups: list[str] | None = None,
     bins: int = 1000,
 ) -> DataFrame:
-    """Approximate ROC-AUC from scores in [0, 1] grouped into ``bins`` equal-width bins.
+    """Approximate ROC-AUC from scores grouped into at most ``bins`` bins of about equally many rows.
 
-    One aggregation to (group, bin) counts and a window over that small table;
-    pairs inside one bin count one half. Counts are exact.
+    Bins are cut at approximate quantiles of the group's scores, so scores that crowd a small
+    range are told apart as well. Pairs inside one bin count one half, so the result is off by at
+    most half the share of pairs that share a bin. The counts of both classes are exact.
     """
     groups = groups or []
     rows = df.where(F.col(label).isNotNull() & F.col(score).isNotNull())
-    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
-    per_bin = rows.groupBy(*groups, b.alias("_bin")).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg")
-    )
-    earlier = Window.partitionBy(*groups).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(*groups, score).agg(F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg"))
+    levels = [i / bins for i in range(1, bins)]
+    cuts = rows.groupBy(*groups).agg(F.array_distinct(F.percentile_approx(score, levels, 10 * bins)).alias("_cuts"))
+    # One row per group; without groups the row joins by a constant.
+    keys = groups or ["_all"]
+    if not groups:
+        counts, cuts = counts.withColumn("_all", F.lit(0)), cuts.withColumn("_all", F.lit(0))
+    place = F.size(F.filter("_cuts", lambda c: c < F.col(score)))
+    per_bin = counts.join(cuts, keys).groupBy(*keys, place.alias("_bin")).agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
+    earlier = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     with_below = per_bin.withColumn("_below", F.coalesce(F.sum("_neg").over(earlier), F.lit(0)))
     agg = with_below.groupBy(*groups).agg(
-        F.sum("_pos").alias("positives"),
-        F.sum("_neg").alias("negatives"),
+        F.coalesce(F.sum("_pos"), F.lit(0)).alias("positives"),
+        F.coalesce(F.sum("_neg"), F.lit(0)).alias("negatives"),
         F.sum(F.col("_pos").cast("double") * (F.col("_below") + F.col("_neg") / 2.0)).alias("_wins"),
     )
     pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")

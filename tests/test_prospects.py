@@ -145,8 +145,8 @@ def test_brand_model_beats_the_brands_shares(spark, run, scratch):
     # Made up for the test: the next target brand follows the customer's city.
     brand = F.when(F.col("target") == 0, "NA").when(F.col("city") < "City 35", "Target A").otherwise("Target B")
     rows = labelled.withColumn("next_brand", brand)
-    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
-    brands.fit_brand_model(train.drop("split"), CONFIG).save(f"{scratch}/brands")
+    train, validation, test = (rows.where(F.col("split") == name) for name in files.SPLITS)
+    brands.fit_brand_model(train, validation, CONFIG).save(f"{scratch}/brands")
     model = brands.BrandModel.load(spark, f"{scratch}/brands", CONFIG)
     p = {(r["user_id"], r["brand"]): r["probability"] for r in model.probabilities(test.drop("next_brand")).collect()}
     truth = {r["user_id"]: r["next_brand"] for r in test.collect()}
