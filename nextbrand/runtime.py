@@ -81,8 +81,11 @@ def restart_root(spark: SparkSession) -> str:
 
 def input_version(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the paths, sizes and change times of all files of some tables."""
-    files = spark.read.format("binaryFile").load(paths).select("path", "length", F.col("modificationTime").cast("string"))
-    return hashlib.sha256(repr(sorted(map(tuple, files.collect()))).encode()).hexdigest()[:20]
+    facts = ["path", "length", F.col("modificationTime").cast("string")]
+    # Combined where the listing is, whatever the number of files and their order.
+    digests = [F.bit_xor(F.xxhash64(F.lit(salt), *facts)) for salt in (0, 1)]
+    found = spark.read.format("binaryFile").load(paths).agg(F.count(F.lit(1)), *digests).first()
+    return hashlib.sha256(repr((sorted(paths), *found)).encode()).hexdigest()[:20]
 
 
 def new_attempt(step_folder: str) -> str:
