@@ -1,11 +1,15 @@
 """Find benchmark passages in texts by q-gram lemma filtering and banded alignment.
 
-An item of ``m`` characters that occurs in a text with at most ``k`` edits shares at
-least ``m - q + 1 - k * q`` q-grams with that place, and their shifts (place in the text
-minus place in the item) differ by at most ``k``. So shared q-grams are counted in
-overlapping bands of shifts; only bands that reach the bound are verified, by an alignment
-that stays inside the band. The edit budget is a share of the item's length and holds for the
-whole item.
+A passage of ``m`` characters that occurs in a text with at most ``k`` edited characters in ``r``
+runs shares at least ``m - q + 1 - k - r * (q - 1)`` q-grams with that place, and their shifts
+(place in the text minus place in the item) differ by at most ``k``. So shared q-grams are
+counted in overlapping bands of shifts; only bands that reach the bound are verified, by an
+alignment that stays inside the band. The edit budget is a share of the passage's length, in runs
+of ``RUN`` characters on average, as replaced words make them. Short passages get fewer
+edits, so that a quarter of their q-grams always has to match.
+
+An item counts as found if the whole of it, all but its last fifth or all but its first fifth
+lies within its budget.
 
 Texts and items are compared in lower case (A-Z), with every run of blanks and ASCII
 punctuation as one blank. Items shorter than ``q`` bytes after that cannot be told from
@@ -25,8 +29,14 @@ from pyspark.sql import functions as F
 
 from nextbrand.llm.textbytes import LOWER, SubstringHashes, column_bytes, map_texts, ragged_indices
 
-Q = 12
-EDIT_SHARE = 0.05
+Q = 10
+EDIT_SHARE = 0.15
+# Mean length of a run of edited characters that the filter allows for.
+RUN = 2.5
+# Share of a passage's q-grams that must match in any case.
+LEAST_SHARED = 0.25
+# The parts of an item that count as the item: where they start and end, as shares of its length.
+REGIONS = ((0.0, 1.0), (0.0, 0.8), (0.2, 1.0))
 # Text bytes of the benchmark items that are matched in one pass over the documents.
 BLOCK_BYTES = 8_000_000
 
@@ -66,6 +76,18 @@ def banded_edits(item: np.ndarray, text: np.ndarray, shift: int, budget: int) ->
     return int(row[best]), min(len(item) + shift - budget + best, len(text))
 
 
+def edit_budgets(lengths: np.ndarray, q: int, edit_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """(edits allowed, q-grams that must be shared) of passages with these lengths."""
+    budgets = np.floor(lengths * edit_share).astype(np.int64)
+
+    def bound(edits: np.ndarray) -> np.ndarray:
+        return lengths - q + 1 - edits - np.ceil(edits / RUN).astype(np.int64) * (q - 1)
+
+    while (high := (budgets > 0) & (bound(budgets) < LEAST_SHARED * lengths)).any():
+        budgets = budgets - high
+    return budgets, bound(budgets)
+
+
 class ItemIndex:
     """Sorted q-gram postings of a block of benchmark items."""
 
@@ -73,8 +95,12 @@ class ItemIndex:
         self.ids, self.q = ids, q
         self.data, self.offsets = plain_text(*column_bytes(pa.array(texts, pa.string())))
         self.lengths = np.diff(self.offsets)
-        self.budgets = np.floor(self.lengths * min(edit_share, 0.8 / q)).astype(np.int64)
-        self.bounds = self.lengths - q + 1 - self.budgets * q
+        self.budgets, _ = edit_budgets(self.lengths, q, edit_share)
+        # Per region and item: first and last byte, edits allowed, q-grams needed.
+        self.regions = []
+        for low, high in REGIONS:
+            first, last = np.floor(self.lengths * low).astype(np.int64), np.ceil(self.lengths * high).astype(np.int64)
+            self.regions.append((first, last, *edit_budgets(last - first, q, edit_share)))
         keys = SubstringHashes(self.data).windows(q)
         starts = np.arange(len(keys) + 1)[: len(keys)]
         owner = np.searchsorted(self.offsets, starts, "right") - 1
@@ -114,18 +140,35 @@ class ItemIndex:
         fresh = np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])
         rows = rows[fresh]
         edge = np.flatnonzero(np.concatenate([[True], (rows[1:, :3] != rows[:-1, :3]).any(axis=1)]))
-        counts = np.diff(np.append(edge, len(rows)))
+        text, item, band, _ = rows[edge].T
+        place, owner = rows[:, 3], np.repeat(item, np.diff(np.append(edge, len(rows))))
+        full = np.zeros((len(REGIONS), len(edge)), bool)
+        for r, (first, last, _, bounds) in enumerate(self.regions):
+            inside = (place >= first[owner]) & (place + self.q <= last[owner])
+            full[r] = np.add.reduceat(inside.astype(np.int64), edge) >= np.maximum(bounds[item], 1)
         found: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for (t, i, b, _), count in zip(rows[edge], counts, strict=True):
-            if count < self.bounds[i]:
+        for g in np.flatnonzero(full.any(axis=0)):
+            t, i = int(text[g]), int(item[g])
+            # Wherever one band has found the item unchanged, others can't do better.
+            if found.get((t, i), (1,))[0] == 0:
                 continue
-            budget, length = int(self.budgets[i]), int(self.lengths[i])
-            middle = int(b + 1) * (budget + 1) - int(offsets[t])
-            own = data[offsets[t] : offsets[t + 1]]
-            edits, end = banded_edits(self.data[self.offsets[i] : self.offsets[i + 1]], own, middle, 2 * budget + 1)
-            if edits <= budget and edits < found.get((t, i), (budget + 1,))[0]:
-                found[t, i] = (edits, max(0, end - length), end)
-        return [(int(t), int(i), start, end, edits) for (t, i), (edits, start, end) in found.items()]
+            best = self._verify(i, data[offsets[t] : offsets[t + 1]], int(band[g] + 1) * int(self.budgets[i] + 1) - int(offsets[t]), np.flatnonzero(full[:, g]))
+            if best and best < found.get((t, i), (len(data),)):
+                found[t, i] = best
+        return [(t, i, start, end, edits) for (t, i), (edits, start, end) in found.items()]
+
+    def _verify(self, i: int, text: np.ndarray, middle: int, regions: np.ndarray) -> tuple[int, int, int] | None:
+        """(edits, start, end) of the first of the item's regions that lies in the text around a shift."""
+        item = self.data[self.offsets[i] : self.offsets[i + 1]]
+        start = text.tobytes().find(item.tobytes())
+        if start >= 0:
+            return 0, start, start + len(item)
+        for r in regions:
+            first, last, budget = (int(column[i]) for column in self.regions[r][:3])
+            edits, end = banded_edits(item[first:last], text, middle + first, 2 * int(self.budgets[i]) + 1)
+            if edits <= budget:
+                return edits, max(0, end - (last - first)), end
+        return None
 
 
 def find_benchmark_passages(
@@ -140,8 +183,11 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """(id, item, start_byte, end_byte, edits): one row per document and benchmark item found in it.
 
-    Positions are bytes of the compared form of the text.
+    Positions are bytes of the compared form of the text. If only a part of the item was
+    found, positions and edits are those of that part.
     """
+    if edit_share * (1 + (q - 1) / RUN) > 1 - LEAST_SHARED:
+        raise ValueError(f"edit_share {edit_share} leaves too few {q}-grams to find edited passages; use a smaller share or q")
     spark = df.sparkSession
     items = benchmark.select(benchmark[item_col].alias("item"), benchmark[item_text_col].alias("text")).where("text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from nextbrand.llm.decontamination import banded_edits, find_benchmark_passages
 
@@ -55,7 +56,7 @@ def test_finds_edited_passages_only(spark):
     benchmark = spark.createDataFrame([*enumerate(items), (77, None), (78, ""), (79, "tiny")], "item_id int, text string")
     found = find_benchmark_passages(df, benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == want
-    assert len(found) == len(want) and all(r.edits <= 12 for r in found)
+    assert len(found) == len(want) and all(r.edits <= 4 for r in found)
 
 
 def test_empty_tables(spark):
@@ -65,3 +66,35 @@ def test_empty_tables(spark):
     assert find_benchmark_passages(none, items).count() == 0
     assert find_benchmark_passages(some, items.limit(0)).count() == 0
     assert find_benchmark_passages(some, items).count() == 1
+
+
+def test_finds_items_with_replaced_words_and_missing_ends(spark):
+    rng = random.Random(11)
+    items = [words(rng, rng.randint(25, 60)) for _ in range(60)]
+
+    def replaced(text: str) -> str:
+        parts = text.split(" ")
+        for at in rng.sample(range(len(parts)), 3):
+            parts[at] = words(rng, 1)
+        return " ".join(parts)
+
+    changes = [replaced, lambda text: text[: len(text) * 4 // 5], lambda text: text[len(text) // 5 :]]
+    rows = [(100 * c + i, f"{words(rng, 50)} {change(item)} {words(rng, 50)}") for c, change in enumerate(changes) for i, item in enumerate(items)]
+    clean = [(1000 + i, f"{words(rng, 80)} {item[: len(item) // 2]} {words(rng, 80)}") for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_passages(spark.createDataFrame(rows + clean, "doc_id long, text string"), benchmark).collect()}
+    for c in range(len(changes)):
+        assert sum((100 * c + i, i) in found for i in range(len(items))) >= 0.9 * len(items)
+    # Nothing is found that a full comparison of item and text would not find.
+    texts = dict(rows + clean)
+    for doc, i in found:
+        size = len(items[i])
+        parts = (items[i], items[i][: -(-size * 4 // 5)], items[i][size // 5 :])
+        assert any(best_edits(part.encode(), texts[doc].encode()) <= 0.15 * len(part) for part in parts)
+    assert not any(doc >= 1000 for doc, _ in found)
+
+
+def test_too_large_a_budget_is_an_error(spark):
+    some = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="edit_share"):
+        find_benchmark_passages(some, some.withColumnRenamed("doc_id", "item_id"), edit_share=0.3)
