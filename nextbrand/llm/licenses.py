@@ -52,14 +52,50 @@ def _foundation_notices(label: str, name: str, version: str) -> tuple[Template,
     )
 
 
+def _exact(label: str, text: str) -> Template:
+    """A template whose words must all stand in the text."""
+    return Template(label, text, (text,))
+
+
+# Identifiers in SPDX lines of source files, as words.
+SPDX_NAMES = {
+    "mit": "mit",
+    "apache 2 0": "apache-2",
+    "gpl 2 0": "gpl-2",
+    "gpl 3 0": "gpl-3",
+    "lgpl 2 0": "lgpl-2",
+    "lgpl 2 1": "lgpl-2.1",
+    "lgpl 3 0": "lgpl-3",
+    "agpl 3 0": "agpl-3",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "mpl 2 0": "mpl-2",
+    "isc": "isc",
+    "cc by 4 0": "cc-by",
+    "cc by sa 4 0": "cc-by-sa",
+    "cc by nc 4 0": "cc-by-nc",
+}
+
+# First lines of whole licence texts.
+TITLES = {
+    "apache license version 2 0 january 2004": "apache-2",
+    "gnu general public license version 2 june 1991": "gpl-2",
+    "gnu general public license version 3 29 june 2007": "gpl-3",
+    "gnu lesser general public license version 2 1 february 1999": "lgpl-2.1",
+    "gnu lesser general public license version 3 29 june 2007": "lgpl-3",
+    "gnu affero general public license version 3 19 november 2007": "agpl-3",
+    "mozilla public license version 2 0": "mpl-2",
+}
+
 # Notices by which common public licences are applied to a work.
 TEMPLATES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", ("permission is hereby granted",)),
     Template("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", ("apache license version 2",)),
     Template("gpl-2", "licensed under the gnu general public license version 2", ("gnu general public license version 2",)),
     Template("gpl-3", "licensed under the gnu general public license version 3", ("gnu general public license version 3",)),
-    Template("lgpl-3", "licensed under the gnu lesser general public license version 3", ("gnu lesser general public license",)),
-    Template("agpl-3", "licensed under the gnu affero general public license version 3", ("gnu affero general public license",)),
+    Template("lgpl-2.1", "licensed under the gnu lesser general public license version 2 1", ("gnu lesser general public license version 2 1",)),
+    Template("lgpl-3", "licensed under the gnu lesser general public license version 3", ("gnu lesser general public license version 3",)),
+    Template("agpl-3", "licensed under the gnu affero general public license version 3", ("gnu affero general public license version 3",)),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", ("source and binary forms",)),
     Template("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", ("mozilla public license v 2",)),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", ("with or without fee",)),
@@ -73,6 +109,8 @@ TEMPLATES = (
     *_foundation_notices("lgpl-2.1", "lesser general public license", "2 1"),
     *_foundation_notices("lgpl-3", "lesser general public license", "3"),
     *_foundation_notices("agpl-3", "affero general public license", "3"),
+    *(_exact(label, f"spdx license identifier {name}") for name, label in SPDX_NAMES.items()),
+    *(_exact(label, title) for title, label in TITLES.items()),
 )
 
 # Rare words per template that propose a place, and how many must agree on it.
@@ -107,10 +145,23 @@ class LicenseIndex:
         return np.where(self.hashes[at] == hashes, self.codes[at], -1)
 
 
-def _phrase_starts(codes: np.ndarray, phrase: np.ndarray, rarity: np.ndarray, owner: np.ndarray) -> np.ndarray:
+class Postings:
+    """Where each known word stands, in one sorted array for all words."""
+
+    def __init__(self, codes: np.ndarray, words: int) -> None:
+        self.codes = codes
+        known = np.flatnonzero(codes >= 0)
+        self.places = known[np.argsort(codes[known], kind="stable")]
+        self.bounds = np.searchsorted(codes[self.places], np.arange(words + 1))
+
+    def of(self, word: int) -> np.ndarray:
+        return self.places[self.bounds[word] : self.bounds[word + 1]]
+
+
+def _phrase_starts(postings: Postings, phrase: np.ndarray, rarity: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """Words where the phrase stands consecutively inside one text, from its rarest word's postings."""
-    rare = int(np.argmax(rarity[phrase]))
-    start = np.flatnonzero(codes == phrase[rare]) - rare
+    codes, rare = postings.codes, int(np.argmax(rarity[phrase]))
+    start = postings.of(phrase[rare]) - rare
     start = start[(start >= 0) & (start + len(phrase) <= len(codes))]
     for offset, word in enumerate(phrase):
         start = start[codes[start + offset] == word]
@@ -118,11 +169,12 @@ def _phrase_starts(codes: np.ndarray, phrase: np.ndarray, rarity: np.ndarray, ow
 
 
 def _template_places(
-    codes: np.ndarray, template: tuple, owner: np.ndarray, rarity: np.ndarray, coverage: float
+    postings: Postings, template: tuple, owner: np.ndarray, rarity: np.ndarray, coverage: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """(text, share of template words present) for each verified place of a template."""
     _, words, rare, keys = template
-    proposed = np.concatenate([np.flatnonzero(codes == words[i]) - i for i in rare])
+    codes = postings.codes
+    proposed = np.concatenate([postings.of(words[i]) - i for i in rare])
     place, votes = np.unique(proposed, return_counts=True)
     place = place[votes >= min(AGREE, len(rare))]
     if not len(place):
@@ -135,7 +187,7 @@ def _template_places(
     share = same.mean(axis=1)
     ok = share >= coverage
     for key in keys:
-        found = _phrase_starts(codes, key, rarity, owner)
+        found = _phrase_starts(postings, key, rarity, owner)
         low = np.searchsorted(found, place - 1)
         ok &= (low < len(found)) & (found[np.minimum(low, len(found) - 1)] <= place + len(words)) if len(found) else False
     text = owner[anchor]
@@ -166,13 +218,14 @@ def scan_licenses(
             data = LOWER[data]
             starts, ends, firsts = word_bounds(data, offsets, SEPARATOR)
             codes = index.word_codes(SubstringHashes(data).of(starts, ends))
+            postings = Postings(codes, len(index.rarity))
             counts = np.diff(firsts)
             owner = np.repeat(np.arange(len(counts)), counts)
-            exact = [(p, label) for words, label in index.phrases for p in _phrase_starts(codes, words, index.rarity, owner)]
+            exact = [(p, label) for words, label in index.phrases for p in _phrase_starts(postings, words, index.rarity, owner)]
             exact.sort()
             notices = []
             for template in index.templates:
-                text, share = _template_places(codes, template, owner, index.rarity, coverage)
+                text, share = _template_places(postings, template, owner, index.rarity, coverage)
                 notices += [(int(t), template[0], float(s)) for t, s in zip(text, share, strict=True)]
             notices.sort()
             exact_text = owner[np.array([p for p, _ in exact], dtype=np.int64)]

@@ -10,11 +10,14 @@ Structured kinds start from long base64 or hexadecimal candidates that are decod
 parsed before they are reported. Keys may be wrapped over indented lines, with real line
 breaks or written ones (``\\n``), and are reported from their first to their last character:
 
-* ``der``: a key in ASN.1 DER, whose nested lengths fill the decoded bytes exactly;
-* ``ssh``: a chain of length-prefixed fields that begins with an SSH key type;
+* ``der``: a private key in ASN.1 DER, whose nested lengths fill the decoded bytes exactly;
+* ``ssh``: a private key in OpenSSH's own format, a chain of length-prefixed fields;
 * ``jwt``: a signed token whose header is a JSON object that names its algorithm.
 
+Certificates and public keys are built from the same parts in another order and are not reported.
+
 Spans are code-point positions in the text, end exclusive. NULL or empty text has none.
+Repeated rows are scanned one by one; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -59,17 +62,20 @@ class Encoding:
     least_chars: int
 
 
-# Keys start with a DER sequence, the length of an SSH key type, or "openssh".
+# Bytes of the longest private key; RSA keys of 16,384 bits have under 10,000.
+LONGEST_KEY = 1 << 15
+
+# Keys start with a DER sequence or "openssh".
 ENCODINGS = (
     Encoding(
-        re.compile(r"(?:(?<=\\n)|(?<![A-Za-z0-9+/]))(?:M[A-P]|AAAA|b3BlbnNzaC)[A-Za-z0-9+/]{12}"),
+        re.compile(r"(?:(?<=\\n)|(?<![A-Za-z0-9+/]))(?:M[A-P]|b3BlbnNzaC)[A-Za-z0-9+/]{12}"),
         re.compile(rf"([A-Za-z0-9+/]+={{0,2}})(?:{_BREAK}(?=[A-Za-z0-9+/]))?"),
         lambda raw: base64.b64decode(raw.rstrip("=") + "=" * (-len(raw.rstrip("=")) % 4)),
         4 / 3,
         40,
     ),
     Encoding(
-        re.compile(r"(?<![0-9A-Fa-f])(?:30|000000|6[Ff]70656[Ee]737368)[0-9A-Fa-f]{12}"),
+        re.compile(r"(?<![0-9A-Fa-f])(?:30|6[Ff]70656[Ee]737368)[0-9A-Fa-f]{12}"),
         re.compile(rf"([0-9A-Fa-f]+)(?:{_BREAK}(?=[0-9A-Fa-f]))?"),
         lambda raw: bytes.fromhex(raw[: len(raw) // 2 * 2]),
         2,
@@ -92,29 +98,38 @@ def _der_length(data: bytes, at: int) -> tuple[int, int] | None:
 
 
 def der_size(data: bytes) -> int | None:
-    """Bytes of the DER sequence that ``data`` begins with, None if no element of a key follows its length."""
+    """Bytes of the DER sequence that ``data`` begins with, None if no private key starts like that.
+
+    Private keys begin with version 0 or 1 and another element; encrypted ones with a sequence.
+    """
     width = data[1] & 0x7F if data[1] & 0x80 else 0
-    if width > 4 or data[1] == 0x80 or data[2 + width] not in _DER_TAGS:
+    at = 2 + width
+    versioned = data[at : at + 3] in (b"\x02\x01\x00", b"\x02\x01\x01") and data[at + 3] in (0x02, 0x04, 0x30)
+    if width > 4 or data[1] == 0x80 or not (versioned or data[at] == 0x30):
         return None
-    return 2 + width + (int.from_bytes(data[2 : 2 + width], "big") if width else data[1])
+    return at + (int.from_bytes(data[2:at], "big") if width else data[1])
 
 
-def is_der_key(data: bytes) -> bool:
-    """True for a DER sequence that fills ``data`` and whose elements fill the sequence.
+def is_private_key(data: bytes) -> bool:
+    """True for a DER sequence that fills ``data``, whose elements fill it and are those of a private key.
 
-    A key holds an integer, a nested sequence or a bit or octet string; at least two
-    elements must follow each other without a gap.
+    These are a version followed by numbers, a byte string or an algorithm with a byte string, or, if it is
+    encrypted, an algorithm and a byte string alone. Public keys and certificates hold bit strings
+    or no version instead.
     """
     whole = _der_length(data, 0)
     if data[:1] != b"\x30" or whole is None or whole[1] != len(data):
         return False
-    at, elements = whole[0], 0
+    at, tags = whole[0], []
     while at < len(data):
         inner = _der_length(data, at)
         if inner is None or data[at] not in _DER_TAGS:
             return False
-        at, elements = inner[1], elements + 1
-    return elements >= 2
+        tags.append(data[at])
+        at = inner[1]
+    version = data[whole[0] : whole[0] + 3] in (b"\x02\x01\x00", b"\x02\x01\x01")
+    numbers = len(tags) >= 4 and set(tags) == {0x02}
+    return (version and (numbers or tags[1:2] == [0x04] or tags[1:3] == [0x30, 0x04])) or tags == [0x30, 0x04]
 
 
 def _field_end(data: bytes, at: int) -> int:
@@ -123,28 +138,21 @@ def _field_end(data: bytes, at: int) -> int:
 
 
 def ssh_key_size(data: bytes) -> int | None:
-    """Bytes of the SSH key that ``data`` begins with, None if it names no SSH key type.
+    """Bytes of the OpenSSH private key that ``data`` begins with, None if it is none.
 
     A size above ``len(data)`` means that the fields cannot be followed without so many bytes.
     """
-    if data.startswith(_OPENSSH):
-        # Cipher, key derivation and its options, then as many public keys as a number says and the private part.
-        at, left = len(_OPENSSH), 3
-        while left and at <= len(data):
-            at, left = _field_end(data, at), left - 1
-        if at + 4 > len(data):
-            return at + 4
-        at, left = at + 4, 1 + int.from_bytes(data[at : at + 4], "big")
-        while left and at <= len(data):
-            at, left = _field_end(data, at), left - 1
-        return at
-    at = _field_end(data, 0)
-    name = data[4:at]
-    if not name.startswith((b"ssh-", b"ecdsa-", b"sk-")):
+    if not data.startswith(_OPENSSH):
         return None
-    fields, least = 1, 5 if name == b"ssh-dss" else 2
-    while at <= len(data) and (fields < least or at < len(data)):
-        at, fields = _field_end(data, at), fields + 1
+    # Cipher, key derivation and its options, then as many public keys as a number says and the private part.
+    at, left = len(_OPENSSH), 3
+    while left and at <= len(data):
+        at, left = _field_end(data, at), left - 1
+    if at + 4 > len(data):
+        return at + 4
+    at, left = at + 4, 1 + int.from_bytes(data[at : at + 4], "big")
+    while left and at <= len(data):
+        at, left = _field_end(data, at), left - 1
     return at
 
 
@@ -178,9 +186,10 @@ def _key_at(text: str, start: int, encoding: Encoding) -> tuple[int, str] | None
             return None
         if whole <= len(data) or last:
             # The named private key format is reported even if its end was cut off.
-            found = data.startswith(_OPENSSH) or (whole == len(data) and (kind == "ssh" or is_der_key(data)))
-            return (end, kind) if found else None
+            return (end, kind) if kind == "ssh" or (whole == len(data) and is_private_key(data)) else None
         need = math.ceil(whole * encoding.chars_per_byte)
+        if kind == "der" and (whole > LONGEST_KEY or start + need > len(text) + 4):
+            return None
     return None
 
 

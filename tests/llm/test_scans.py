@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import base64
 import re
+import time
 
 from nextbrand.llm.licenses import scan_licenses
-from nextbrand.llm.secret_scan import find_secrets, is_der_key, scan_secrets
+from nextbrand.llm.secret_scan import find_secrets, is_private_key, scan_secrets
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -64,6 +65,24 @@ def test_standard_notices_of_the_gnu_licenses(spark):
     assert [found[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_versions_identifiers_and_titles_of_licenses(spark):
+    texts = {
+        "Licensed under the GNU Lesser General Public License, version 2.1.": ["lgpl-2.1"],
+        "Licensed under the GNU Lesser General Public License, version 3.": ["lgpl-3"],
+        "Licensed under the GNU Affero General Public License version 1": [],
+        "Licensed under the GNU Affero General Public License version 3": ["agpl-3"],
+        "// SPDX-License-Identifier: GPL-3.0-or-later": ["gpl-3"],
+        "# SPDX-License-Identifier: LGPL-2.1-only": ["lgpl-2.1"],
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "SPDX-License-Identifier: Made-Up-1.0": [],
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n Copyright": ["gpl-3"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999": ["lgpl-2.1"],
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: sorted(set(r.notice_labels)) for r in scan_licenses(df).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_licenses_of_an_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
@@ -75,7 +94,7 @@ def _der(tag: int, content: bytes) -> bytes:
 def test_secrets_are_confirmed_by_structure():
     # Keys and tokens below are made up for the test.
     key = _der(0x30, _der(0x02, b"\x01") + _der(0x30, _der(0x06, b"\x2a\x86\x48")) + _der(0x04, b"k" * 40))
-    assert is_der_key(key) and not is_der_key(key[:-1]) and not is_der_key(b"")
+    assert is_private_key(key) and not is_private_key(key[:-1]) and not is_private_key(b"")
     token = base64.urlsafe_b64encode(b'{"alg":"HS256","typ":"JWT"}').decode().rstrip("=") + ".eyJzdWIiOjF9.c2ln"
     assert [k for _, _, k in find_secrets(f"key {base64.b64encode(key).decode()} end")] == ["der"]
     assert [k for _, _, k in find_secrets(f"see {token}")] == ["jwt"]
@@ -111,6 +130,36 @@ def test_keys_wrapped_over_lines_are_reported_whole():
     assert find_secrets("-----BEGIN KEY-----\n" + _wrap(base64.b64encode(rsa[:-70]).decode(), "\n")) == []
 
 
+def test_public_keys_and_certificates_are_no_secrets():
+    # Made up for the test: the right structure around filler bytes.
+    def seq(*parts: bytes) -> bytes:
+        content = b"".join(parts)
+        return b"\x30\x82" + len(content).to_bytes(2, "big") + content
+
+    algorithm = _der(0x30, _der(0x06, b"\x2a\x86\x48"))
+    public = seq(algorithm, _der(0x03, b"\0" + b"p" * 90))
+    certificate = seq(seq(_der(0xA0, _der(0x02, b"\2")), _der(0x02, b"s" * 9), algorithm, public), algorithm, _der(0x03, b"g" * 90))
+    numbers = seq(_der(0x02, b"n" * 120), _der(0x02, b"\1\0\1"))
+    ssh = (11).to_bytes(4, "big") + b"ssh-ed25519" + (32).to_bytes(4, "big") + b"p" * 32
+    encrypted = seq(algorithm, _der(0x04, b"e" * 90))
+    for data in (public, certificate, numbers, ssh):
+        assert find_secrets("x\n" + _wrap(base64.b64encode(data).decode(), "\n") + "\nx") == []
+    assert [k for _, _, k in find_secrets(_wrap(base64.b64encode(encrypted).decode(), "\n"))] == ["der"]
+
+
+def test_lines_that_claim_long_keys_are_scanned_in_linear_time():
+    # Made up for the test: every line claims a private key of 3 GB, or one of 60,000 bytes.
+    for size in (b"\x84\xb0\0\0\0", b"\x82\xea\x60"):
+        line = base64.b64encode(b"\x30" + size + b"\x02\x01\x00\x02" + b"z" * 38).decode()[:64]
+        began = time.process_time()
+        assert find_secrets("\n".join([line] * 16_000)) == []
+        assert time.process_time() - began < 5
+
+
+def test_secrets_of_an_empty_table(spark):
+    assert scan_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_secret_spans_follow_the_patterns(spark):
     # Made-up credentials.
     texts = [None, "", 'é Password : "abc123" token=ab secret: token: abcdef', "AKIA" + "B7" * 8, "AKIA123", "f" * 23, "é " + "0a" * 12, "api_key='zzzzzz'"]
