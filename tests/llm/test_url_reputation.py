@@ -11,7 +11,7 @@ URLS = [
     "http://example.com/en/1", "https://WWW.Example.com/en/?q=/es/", "http://a.www.example.com/en/x#y", "http://notexample.com/en/1", "http://example.com",
     "http://example.com/EN/1", "http://x.net/es/1", "http://x.net/es", "http://x.net?/es/", "ftp://É.NET/es/\nb", "mailto:a@b.com", "", None,
     "://com/", "http://a://b/c", "http:///es/", "http://" + "a." * 5000 + "net/es/" + "p" * 10_000,
-]
+]
 
 
 def plain(url):
