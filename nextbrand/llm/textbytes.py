@@ -93,20 +93,19 @@ def mix(keys: np.ndarray) -> np.ndarray:
 class SubstringHashes:
     """64-bit hashes of any substrings of a byte array, equal for equal bytes anywhere."""
 
-    _powers: dict[int, np.ndarray] = {}
-
     def __init__(self, data: np.ndarray) -> None:
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_CODES[data] * self._power(_BASE, len(data)), out=self._sums[1:])
 
-    @classmethod
-    def _power(cls, base: int, size: int) -> np.ndarray:
-        known = cls._powers.get(base)
+    @staticmethod
+    def _power(base: int, size: int) -> np.ndarray:
+        powers = kept_in_worker(SubstringHashes, dict)
+        known = powers.get(base)
         if known is None or len(known) < size:
             known = np.full(max(size, SLICE_BYTES + 1), base, np.uint64)
             known[0] = 1
             np.multiply.accumulate(known, out=known)
-            cls._powers[base] = known
+            powers[base] = known
         return known[:size]
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -40,7 +40,7 @@ SKIPPABLE_IDS, SKIPPABLE_TABLE = 0x184D2A5D, 0x184D2A5E
 CLOSING_MAGIC = struct.pack("<I", 0x8F92EAB1)
 CHECKSUM_FLAG = 0x80
 # Distinct pieces of text whose ids a worker remembers before it starts afresh; about 200 bytes each.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 300_000
 # Pieces encoded at once.
 PIECES_AT_ONCE = 5_000
 
