@@ -225,15 +225,28 @@ def _kneser_ney(counts: dict[str, np.ndarray], order: int) -> list[tuple[np.ndar
     return out
 
 
+def draw_per_language(rows: DataFrame, size: int) -> DataFrame:
+    """(lang, id, rank) of the ``size`` rows of each language with the smallest hashes of their ids.
+
+    Hashes are counted by magnitude first: each level holds about half as many as the next. So only about
+    twice the rows drawn are ever ranked, whatever share of the table a language has.
+    """
+    draw = F.xxhash64(F.lit("language sample"), "id")
+    level = F.floor(-F.log2(F.col("draw") / 2.0**64 + 0.5 + 2.0**-60))
+    drawn = rows.select("lang", "id", draw.alias("draw")).withColumn("level", level)
+    smaller = Window.partitionBy("lang").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = drawn.groupBy("lang", "level").count().withColumn("before", F.coalesce(F.sum("count").over(smaller), F.lit(0)))
+    needed = levels.where(F.col("before") < size).select("lang", "level")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "id"))
+    return drawn.join(F.broadcast(needed), ["lang", "level"]).withColumn("rank", rank).where(F.col("rank") <= size).select("lang", "id", "rank")
+
+
 def fit_languages(
     df: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text", sample_rows: int = SAMPLE_ROWS, order: int = ORDER
 ) -> LanguageModels:
     """Learn one model per label from at most ``sample_rows`` texts each."""
     rows = df.select(df[lang_col].cast("string").alias("lang"), df[id_col].alias("id"), df[text_col].alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
-    # Ranked by ids alone, so that texts are read only for the rows in the sample.
-    draw = F.xxhash64(F.lit("language sample"), "id")
-    ranked = rows.select("lang", "id", draw.alias("draw")).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "id")))
-    chosen = ranked.where(F.col("rank") <= sample_rows).select("lang", "id", "rank")
+    chosen = draw_per_language(rows, sample_rows)
     sample = rows.join(F.broadcast(chosen), ["lang", "id"]).persist()
     counted = sample.where(F.col("rank") % CALIBRATE_EVERY != 0).select("lang", "text")
     sums = _count_ngrams(counted, order).groupBy("n", "lang", "key").agg(

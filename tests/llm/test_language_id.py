@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from nextbrand.llm.language_id import fit_languages, identify_languages
+from nextbrand.llm.language_id import draw_per_language, fit_languages, identify_languages
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ter", "un"], "bb": ["sch", "ei", "ung", "ge", "ter"], "cc": ["да", "не", "ло", "ми", "ка"]}
 
@@ -49,3 +49,14 @@ def test_without_labels_all_texts_with_letters_are_accepted(spark):
     got = identify_languages(df, fit_languages(df)).orderBy("doc_id").collect()
     assert [(r.language, r.score, r.accepted) for r in got] == [("und", 0.0, True), ("und", 0.0, False), ("und", 0.0, False)]
     assert identify_languages(df.limit(0), fit_languages(df.limit(0))).count() == 0
+
+
+def test_sample_is_the_smallest_hashes_of_each_language(spark):
+    # One language has nearly all rows; one has fewer than are drawn; one id occurs twice.
+    rows = [(i, "aa" if i % 50 else "bb") for i in range(5000)] + [(7000, "cc"), (7001, "cc"), (7001, "cc")]
+    df = spark.createDataFrame(rows, "id long, lang string")
+    hashed = df.selectExpr("lang", "id", "xxhash64('language sample', id) AS draw").collect()
+    want = {(lang, i) for lang in ("aa", "bb", "cc") for _, i in sorted((r.draw, r.id) for r in hashed if r.lang == lang)[:60]}
+    got = draw_per_language(df, 60).collect()
+    assert {(r.lang, r.id) for r in got} == want
+    assert sorted(r["rank"] for r in got if r.lang == "aa") == list(range(1, 61))
