@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextbrand.llm.textbytes import LOWER, SubstringHashes, column_bytes, mix, text_slices, word_bounds
+from nextbrand.llm.textbytes import LOWER, SubstringHashes, column_bytes, group_count, mix, text_slices, word_bounds
 from nextbrand.runtime import materialize
 
 STATES = 4
@@ -301,7 +301,7 @@ def score_texts(df: DataFrame, training: DataFrame, id_col: str = "doc_id", text
     shared = spark.sparkContext.broadcast((vocabulary, model))
 
     # Texts meet the counts of their rarer words in groups; ids spread evenly over them.
-    groups = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = group_count(df, text_col)
     group = F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(groups)).cast("int")
     texts = df.select(df[id_col].alias("id"), df[text_col].alias("text")).select(group.alias("part"), "id", "text").repartition("part")
 

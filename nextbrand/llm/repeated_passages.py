@@ -7,9 +7,9 @@ Sorting every suffix would multiply the data, so only suffixes at anchors take p
 anchor is the place with the smallest hash among the ``WINDOW`` possible starts inside a
 string; equal strings hold their anchor at the same place, so no repeat is missed.
 
-1. Each task sends two short hashes per anchor: of the ``KEY`` bytes that start there, and of
-   its whole surroundings. Equal surroundings settle the anchor at once, inside a task before
-   anything is sent. An anchor whose key never recurs is dropped.
+1. Each task sends two hashes per anchor: 32 bits of the ``KEY`` bytes that start there, and 64
+   bits of its whole surroundings. Surroundings that agree in both settle the anchor at once, inside
+   a task before anything is sent. An anchor whose key never recurs is dropped.
 2. For what is left, tasks exchange sorted runs of suffixes, front-coded: each suffix holds only
    the bytes in which it differs from the one before it. A loser tree merges the runs and
    carries the common prefix lengths along, so known prefixes are never compared again.
@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextbrand.llm.textbytes import SubstringHashes, column_bytes, mix, ragged_indices, text_slices
+from nextbrand.llm.textbytes import SubstringHashes, column_bytes, group_count, mix, ragged_indices, text_slices
 from nextbrand.runtime import materialize
 
 LENGTH = 50
@@ -106,17 +106,16 @@ def _anchor_rows(texts: DataFrame, groups: int) -> DataFrame:
                 [
                     pa.array(np.arange(groups, dtype=np.int32)),
                     _lists(_signed(key[send] & _LOW), edges),
-                    _lists(_signed(around[send] & _LOW), edges),
-                    _lists(((around[send] >> np.uint64(32)) & np.uint64(0xFF)).astype(np.uint8).view(np.int8), edges),
+                    _lists(around[send].view(np.int64), edges),
                     _lists(ids[send], edges),
                     _lists(place[send].astype(np.int32), edges),
                     _lists(ids[settled], shares),
                     _lists(place[settled].astype(np.int32), shares),
                 ],
-                names=["part", "key", "around", "more", "id", "place", "known_id", "known_place"],
+                names=["part", "key", "around", "id", "place", "known_id", "known_place"],
             )
 
-    lists = "key array<int>, around array<int>, more array<byte>, id array<long>, place array<int>, known_id array<long>, known_place array<int>"
+    lists = "key array<int>, around array<long>, id array<long>, place array<int>, known_id array<long>, known_place array<int>"
     return texts.mapInArrow(run, f"part int, {lists}")
 
 
@@ -126,8 +125,7 @@ def _flat(table: pa.Table, name: str) -> np.ndarray:
 
 def _settle(table: pa.Table) -> pa.Table:
     """(id, place, settled): anchors whose surroundings an earlier document has, and open ones."""
-    key, ids, place = _flat(table, "key"), _flat(table, "id"), _flat(table, "place")
-    around = (_flat(table, "around").astype(np.int64) << 8) | (_flat(table, "more").astype(np.int64) & 0xFF)
+    key, around, ids, place = (_flat(table, c) for c in ("key", "around", "id", "place"))
     order = np.lexsort((ids, around, key))
     key, around, ids, place = key[order], around[order], ids[order], place[order]
     new_key = np.append(True, key[1:] != key[:-1])[: len(key)]
@@ -316,8 +314,8 @@ def _cut(part: pa.RecordBatch) -> pa.RecordBatch:
 def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id, ``n_bytes``, ``removed`` byte spans (start, end) and ``kept`` bytes."""
     spark = df.sparkSession
-    groups = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = df.select(df[id_col].cast("long").alias("id"), df[text_col].alias("text")).where(F.col("id").isNotNull())
+    groups = group_count(texts)
     anchors = _anchor_rows(texts, groups).groupBy("part").applyInArrow(_settle, "id long, place int, settled boolean")
     anchors = materialize(anchors, spark, "anchors")
     open_places = anchors.where("NOT settled").groupBy("id").agg(F.collect_list("place").alias("places"))

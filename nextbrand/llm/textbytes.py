@@ -11,9 +11,12 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Text bytes that a task treats at once; a longer single document forms its own slice.
 SLICE_BYTES = 3_000_000
+# Text bytes whose share of a table one task gathers at most, apart from longer single documents.
+GROUP_BYTES = 16_000_000
 
 # Lower-cases A-Z only and leaves every other byte alone.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -66,6 +69,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text", size: int
             start = stop
 
 
+def group_count(texts: DataFrame, text: str = "text") -> int:
+    """Into how many groups to deal what is gathered about the texts, so that groups don't grow with the table."""
+    size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // GROUP_BYTES))
+
+
 def map_texts(
     df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch | None]], schema: str, text: str = "text", size: int = SLICE_BYTES
 ) -> DataFrame:
