@@ -37,6 +37,8 @@ from nextbrand.runtime import materialize
 
 FRAGMENTS = 8
 SKETCH_BITS = 1024
+# Text bytes hashed at once; hashing needs about 60 times their memory.
+HASHED_BYTES = 500_000
 # Most n-grams that the global order ranks by how common they are; all others come first.
 COMMON = 1 << 20
 
@@ -44,7 +46,14 @@ _FACTORS = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) | n
 
 
 def ngram_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """(distinct n-gram hashes of all texts, offsets of each text's)."""
+    """(distinct n-gram hashes of all texts, offsets of each text's), a few texts at a time to save memory."""
+    texts = pa.RecordBatch.from_arrays([column], names=["text"])
+    sets = [_ngram_sets(part.column(0), words) for part in text_slices([texts], size=HASHED_BYTES)]
+    sizes = [np.diff(offsets) for _, offsets in sets]
+    return np.concatenate([np.zeros(0, np.uint64), *(keys for keys, _ in sets)]), np.concatenate([[0], *sizes]).cumsum().astype(np.int64)
+
+
+def _ngram_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = column_bytes(column)
     data = LOWER[data]
     starts, ends, firsts = word_bounds(data, offsets)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 3_000_000
 # Text bytes whose share of a table one task gathers at most, apart from longer single documents.
 GROUP_BYTES = 16_000_000
+# Tables of powers grow in steps of this size, so that slices of about equal length share one.
+POWERS_STEP = 1 << 20
 
 # Lower-cases A-Z only and leaves every other byte alone.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -104,14 +106,17 @@ class SubstringHashes:
 
     def __init__(self, data: np.ndarray) -> None:
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * self._power(_BASE, len(data)), out=self._sums[1:])
+        codes = self._sums[1:]
+        codes[:] = _BYTE_CODES[data]
+        codes *= self._power(_BASE, len(data))
+        np.cumsum(codes, out=codes)
 
     @staticmethod
     def _power(base: int, size: int) -> np.ndarray:
         powers = kept_in_worker(SubstringHashes, dict)
         known = powers.get(base)
         if known is None or len(known) < size:
-            known = np.full(max(size, SLICE_BYTES + 1), base, np.uint64)
+            known = np.full(-(-size // POWERS_STEP) * POWERS_STEP, base, np.uint64)
             known[0] = 1
             np.multiply.accumulate(known, out=known)
             powers[base] = known
