@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from nextbrand.config import Config
 from nextbrand.functions import metrics as mx
 from nextbrand.ml import model as md
 from nextbrand.plans import modeling
@@ -90,3 +91,12 @@ def test_second_fit_gives_equal_scores(spark, run, tmp_path):
     before = {r["user_id"]: r["probability"] for r in spark.read.parquet(f"{root}/scored").collect()}
     after = {r["user_id"]: r["probability"] for r in spark.read.parquet(f"{again.root}/scored").collect()}
     assert before == after
+
+
+def test_fit_is_the_same_for_any_partitions(spark, run):
+    _, _, root = run
+    vec = md.read_vectors(spark, f"{root}/train_vectors")
+    config = Config(max_iter=3, max_depth=3)
+    one, many = (md.fit_trees(rows, config) for rows in (vec, vec.repartition(5, "target", "user_id")))
+    assert [(t.feature.tolist(), t.threshold.tolist(), t.value.tolist()) for t in one.trees] == [(t.feature.tolist(), t.threshold.tolist(), t.value.tolist()) for t in many.trees]
+    assert all(t.feature[0] >= 0 for t in one.trees)
