@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nextbrand.config import Config
 from nextbrand.functions import metrics as mx
+from nextbrand.ml import boosting
 from nextbrand.ml import model as md
 from nextbrand.plans import modeling
 from tests.planted import CONFIG
@@ -100,3 +101,38 @@ def test_fit_is_the_same_for_any_partitions(spark, run):
     one, many = (md.fit_trees(rows, config) for rows in (vec, vec.repartition(5, "target", "user_id")))
     assert [(t.feature.tolist(), t.threshold.tolist(), t.value.tolist()) for t in one.trees] == [(t.feature.tolist(), t.threshold.tolist(), t.value.tolist()) for t in many.trees]
     assert all(t.feature[0] >= 0 for t in one.trees)
+
+
+def test_losses_leave_tasks_as_sums(spark, run):
+    result, _, root = run
+    vec = md.read_vectors(spark, f"{root}/train_vectors").repartition(3, "user_id")
+    gbt = result.model.gbt
+    full = md.PropensityModel(gbt, result.model.enc, len(gbt.trees), CONFIG)
+    sums = gbt.losses(vec).collect()
+    # A row per tree and task, however many customers there are.
+    assert len(sums) == 3 * len(gbt.trees)
+    last = len(gbt.trees) - 1
+    loss = mx.row_log_loss(F.col("target"), F.col("probability"))
+    want = full.probability_of(vec).agg(F.sum(F.col("weight") * loss).alias("loss"), F.sum("weight").alias("weight")).first()
+    got = [r for r in sums if r["iteration"] == last]
+    assert sum(r["loss"] for r in got) == pytest.approx(want["loss"])
+    assert sum(r["weight"] for r in got) == pytest.approx(want["weight"])
+
+
+def test_sums_added_by_executors_give_the_same_trees(spark, run, monkeypatch):
+    _, _, root = run
+    vec = md.read_vectors(spark, f"{root}/train_vectors").repartition(5, "user_id")
+    config = Config(max_iter=7, max_depth=3)
+    collected = md.fit_trees(vec, config)
+    monkeypatch.setattr(boosting, "COLLECTED_BYTES", 0)
+    reduced = md.fit_trees(vec, config)
+    assert [t.value.tolist() for t in collected.trees] == [t.value.tolist() for t in reduced.trees]
+
+
+def test_only_the_lighter_sibling_is_counted():
+    tree = boosting.Tree.empty(2)
+    tree.feature[:2] = 0
+    tree.stats[1:5, 0] = [3.0, 5.0, 2.0, 1.0]
+    assert boosting.counted_nodes(tree, 1).tolist() == [1]
+    # Node 2 is a leaf, so only node 1 has children.
+    assert boosting.counted_nodes(tree, 2).tolist() == [4]
