@@ -39,6 +39,8 @@ LEAST_SHARED = 0.25
 REGIONS = ((0.0, 1.0), (0.0, 0.8), (0.2, 1.0))
 # Text bytes of the benchmark items that are matched in one pass over the documents.
 BLOCK_BYTES = 8_000_000
+# Text bytes searched at once; the search needs about 40 times their memory.
+SEARCHED_BYTES = 500_000
 
 _PLAIN = LOWER.copy()
 _PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
@@ -216,6 +218,6 @@ def find_benchmark_passages(
 
             return search
 
-        one = map_texts(rows, make, f"id {id_kind}, item {item_kind}, start_byte long, end_byte long, edits long")
+        one = map_texts(rows, make, f"id {id_kind}, item {item_kind}, start_byte long, end_byte long, edits long", size=SEARCHED_BYTES)
         found = one if found is None else found.unionByName(one)
     return found.withColumnsRenamed({"id": id_col, "item": item_col})

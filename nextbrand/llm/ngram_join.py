@@ -140,7 +140,7 @@ def _sets(texts: DataFrame, words: int, percent: int, common: tuple[np.ndarray,
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=HASHED_BYTES):
             keys, offsets = ngram_sets(part.column("text"), words)
             size = np.diff(offsets)
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(k)]) for k in (keys, mix(keys))]
@@ -164,7 +164,7 @@ def _fragments(texts: DataFrame, words: int) -> DataFrame:
     """(id, fragment, grams): each text's n-grams, cut at fixed places of the global hash order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=HASHED_BYTES):
             keys, offsets = ngram_sets(part.column("text"), words)
             text = np.repeat(np.arange(part.num_rows), np.diff(offsets))
             # Hashes are sorted within each text, so a fragment is a stretch of them.

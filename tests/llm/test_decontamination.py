@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from nextbrand.llm import decontamination
 from nextbrand.llm.decontamination import banded_edits, find_benchmark_passages
+from nextbrand.llm.textbytes import map_texts, text_slices
 
 
 def words(rng: random.Random, n: int) -> str:
@@ -98,3 +102,26 @@ def test_too_large_a_budget_is_an_error(spark):
     some = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     with pytest.raises(ValueError, match="edit_share"):
         find_benchmark_passages(some, some.withColumnRenamed("doc_id", "item_id"), edit_share=0.3)
+
+
+def test_search_of_a_large_batch_takes_little_memory(spark, monkeypatch):
+    sizes, searches = [], []
+
+    def noted(rows, make, schema, **options):
+        searches.append(make())
+        sizes.append(options)
+        return map_texts(rows, make, schema, **options)
+
+    monkeypatch.setattr(decontamination, "map_texts", noted)
+    rng = random.Random(8)
+    item = words(rng, 30)
+    texts = [words(rng, 500) for _ in range(999)] + [item]
+    find_benchmark_passages(spark.createDataFrame([(1, "")], "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    batch = pa.RecordBatch.from_pydict({"id": pa.array(range(1000), pa.int64()), "text": pa.array(texts)})
+    searches[0](batch.slice(0, 1))
+    tracemalloc.start()
+    found = [out for part in text_slices([batch], **sizes[0]) if (out := searches[0](part)) is not None]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [out.column(0).to_pylist() for out in found] == [[999]]
+    assert most < 50_000_000
