@@ -16,11 +16,15 @@ from nextbrand.plans.common import SPLIT_CTE, TRAINING_TABLE_CTE, labelled_train
 
 
 def score_rows(df: DataFrame, target_brands: DataFrame, config: Config = DEFAULT) -> DataFrame:
-    """Add each customer's share of earlier purchases in target brands, repeats included, and its prediction."""
+    """Add each customer's share of earlier purchases in target brands, repeats included, and its prediction.
+
+    Lists are measured before the join, so they move only if the caller uses them.
+    """
     bought = df.select("user_id", F.explode("brand").alias("brand"))
     hits = bought.join(target_brands.select("brand"), "brand", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_hits"))
-    score = F.try_divide(F.coalesce("_hits", F.lit(0)).cast("double"), F.size("brand").cast("double"))
-    scored = df.join(hits, "user_id", "left").withColumn("score", score).drop("_hits")
+    score = F.try_divide(F.coalesce("_hits", F.lit(0)).cast("double"), F.col("_size").cast("double"))
+    sized = df.withColumn("_size", F.size("brand"))
+    scored = sized.join(hits, "user_id", "left").withColumn("score", score).drop("_hits", "_size")
     return scored.withColumn("prediction", (F.col("score") > config.threshold).cast("int"))
 
 

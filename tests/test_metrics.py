@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nextbrand.functions import metrics as mx
+from nextbrand.plans import evaluation
 
 
 def _scored(spark, rows):
@@ -93,3 +97,14 @@ def test_grouped_auc_and_flipped_labels(spark):
     for r in binned:
         assert abs(r["roc_auc"] - got[r["g"]]) <= 0.005
     assert not math.isnan(got["a"])
+
+
+def test_history_scores_move_no_lists(spark):
+    table = spark.createDataFrame([(1, ["A", "B"], 1), (2, ["B"], 0), (3, [], 0)], "user_id long, brand array<string>, target int")
+    scored = evaluation.score_rows(table, spark.sql("SELECT 'A' AS brand")).select("user_id", "target", "score")
+    assert {r["user_id"]: r["score"] for r in scored.collect()} == {1: 0.5, 2: 0.0, 3: None}
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        scored.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
+    assert moved and not any("brand" in columns for columns in moved)
