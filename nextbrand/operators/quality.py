@@ -165,28 +165,17 @@ def approx_buyers_per_brand(enriched: DataFrame, token: str = DEFAULT.missing_to
 def tied_last_purchases(repeat_items: DataFrame, token: str = DEFAULT.missing_token) -> DataFrame:
     """Repeat buyers whose latest non-NULL purchase time is shared by two or more items.
 
-    First aggregates by (customer, time), which spreads a heavy buyer over many
-    keys, then keeps the latest time per customer with ``max_by``.
+    The latest times are found first, so that only the items bought then are held for counting.
     """
-    per_time = (
-        repeat_items.where(F.col("purchased_at").isNotNull())
-        .groupBy("user_id", "purchased_at")
-        .agg(
-            F.count(F.lit(1)).alias("tied_items"),
-            F.max("item_id").alias("last_item_id"),
-            F.count_distinct(F.coalesce(F.col("brand"), F.lit(token))).alias("distinct_brands"),
-        )
-    )
-    latest = per_time.groupBy("user_id").agg(
-        F.max_by(F.struct("purchased_at", "tied_items", "last_item_id", "distinct_brands"), "purchased_at").alias("l")
-    )
-    return latest.where(F.col("l.tied_items") >= 2).select(
-        "user_id",
-        F.col("l.purchased_at").alias("last_purchased_at"),
-        F.col("l.tied_items").alias("tied_items"),
-        F.col("l.last_item_id").alias("last_item_id"),
-        F.col("l.distinct_brands").alias("distinct_brands"),
-    )
+    timed = repeat_items.where(F.col("purchased_at").isNotNull())
+    latest = timed.groupBy("user_id").agg(F.max("purchased_at").alias("purchased_at"))
+    last_items = timed.join(latest, ["user_id", "purchased_at"], "left_semi")
+    per_buyer = last_items.groupBy("user_id", F.col("purchased_at").alias("last_purchased_at")).agg(
+        F.count(F.lit(1)).alias("tied_items"),
+        F.max("item_id").alias("last_item_id"),
+        F.count_distinct(F.coalesce(F.col("brand"), F.lit(token))).alias("distinct_brands"),
+    )
+    return per_buyer.where(F.col("tied_items") >= 2)
 
 
 def delimiter_conflicts(tables: ShopTables, config: Config = DEFAULT) -> DataFrame:
