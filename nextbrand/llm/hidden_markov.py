@@ -19,7 +19,7 @@ training text all words are equally unknown. Rows without an id are scored like
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,6 +40,8 @@ SAMPLE_TEXTS = 1500
 SAMPLE_ROUNDS = 12
 # Training has settled when a round over all texts raises their log-likelihood by a smaller share.
 SETTLED = 1e-5
+# Tokens that a task treats at once in training; a longer single text is treated alone.
+SLICE_TOKENS = 150_000
 # Steps between two rescalings of a block's weights; doubles hold far more.
 RESCALE = 12
 
@@ -127,30 +129,44 @@ class HiddenMarkovModel:
         start = firsts[text] + (np.arange(len(text)) - first_block[text]) * BLOCK
         return start, np.minimum(firsts[text + 1] - start, BLOCK), first_block
 
-    def _across(self, classes: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(matrix that carries state weights across each block, log of what it was scaled by)."""
-        states, n = len(self.start), len(start)
+    def _steps(self, classes: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(order, firsts, classes, weights): blocks by falling length, and their tokens step by step.
+
+        The tokens of step ``k`` of all blocks that are long enough lie side by side from ``firsts[k]`` on, in the order
+        of the blocks; ``weights`` holds the weight of each token's class by state.
+        """
         order = np.argsort(-length, kind="stable")
         start, length = start[order], length[order]
-        carry, logs = np.tile(np.eye(states), (n, 1, 1)), np.zeros(n)
-        emit = np.ascontiguousarray(self.emit.T)
-        for step in range(int(length[0]) if n else 0):
-            live = int(np.searchsorted(-length, -step, "left"))
-            now = (carry[:live].reshape(-1, states) @ self.move).reshape(live, states, states)
-            now *= emit[classes[start[:live] + step]][:, None, :]
+        live = np.searchsorted(-length, -np.arange(int(length[0]) if len(length) else 0), "left")
+        firsts = np.concatenate([[0], np.cumsum(live)])
+        at = np.empty(firsts[-1], np.intp)
+        for step, n in enumerate(live):
+            np.add(start[:n], step, out=at[firsts[step] : firsts[step + 1]])
+        classes = classes.take(at)
+        return order, firsts, classes, self.emit.take(classes, axis=1)
+
+    def _across(self, order: np.ndarray, firsts: np.ndarray, emitted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(matrix that carries state weights across each block, log of what it was scaled by)."""
+        states, n = len(self.start), len(order)
+        carry, logs = np.repeat(np.eye(states)[:, :, None], n, axis=2), np.zeros(n)
+        move = np.ascontiguousarray(self.move.T)
+        for step, (a, b) in enumerate(zip(firsts[:-1], firsts[1:], strict=True)):
+            now = np.matmul(move, carry[:, :, : b - a])
+            now *= emitted[:, a:b]
             if step % RESCALE == RESCALE - 1:
-                total = now.sum((1, 2))
-                now /= total[:, None, None]
-                logs[:live] += np.log(total)
-            carry[:live] = now
-        back = np.empty(n, np.int64)
-        back[order] = np.arange(n)
-        return carry[back], logs[back]
+                total = now.sum((0, 1))
+                now /= total
+                logs[: b - a] += np.log(total)
+            carry[:, :, : b - a] = now
+        by_block, log = np.empty((n, states, states)), np.empty(n)
+        by_block[order], log[order] = carry.transpose(2, 0, 1), logs
+        return by_block, log
 
     def log_likelihood(self, classes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """Natural log of each text's probability as a sequence of classes, summed over all state paths."""
         start, length, first_block = self._blocks(firsts)
-        carry, logs = self._across(classes, start, length)
+        order, steps, _, emitted = self._steps(classes, start, length)
+        carry, logs = self._across(order, steps, emitted)
         return self._enter_blocks(carry, logs, first_block)[1]
 
     def _enter_blocks(self, carry: np.ndarray, logs: np.ndarray, first_block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +193,8 @@ class HiddenMarkovModel:
         """(expected counts, log-likelihood of all texts together)."""
         states, n_classes = self.emit.shape
         start, length, first_block = self._blocks(firsts)
-        carry, logs = self._across(classes, start, length)
+        order, steps, classes, emitted = self._steps(classes, start, length)
+        carry, logs = self._across(order, steps, emitted)
         ahead, likelihood = self._enter_blocks(carry, logs, first_block)
         after = np.ones((len(start), states))
         count = np.diff(first_block)
@@ -186,34 +203,34 @@ class HiddenMarkovModel:
             now = np.einsum("nst,nt->ns", carry[block], after[block])
             after[block - 1] = now / now.sum(1, keepdims=True)
 
-        order = np.argsort(-length, kind="stable")
-        start, length, ahead, after = start[order], length[order], ahead[order], after[order]
-        emit = np.ascontiguousarray(self.emit.T)
-        before = np.empty((len(classes), states))
-        steps = int(length[0]) if len(length) else 0
-        for step in range(steps):
-            live = int(np.searchsorted(-length, -step, "left"))
-            at = start[:live] + step
-            before[at] = ahead[:live]
-            now = (ahead[:live] @ self.move) * emit[classes[at]]
-            ahead[:live] = now / now.sum(1, keepdims=True)
-        moves, state = np.zeros((states, states)), np.empty((len(classes), states))
-        for step in range(steps - 1, -1, -1):
-            live = int(np.searchsorted(-length, -step, "left"))
-            at = start[:live] + step
-            future = emit[classes[at]] * after[:live]
-            reached = before[at] @ self.move
-            whole = (reached * future).sum(1, keepdims=True)
-            moves += (before[at] / whole).T @ future
-            state[at] = reached * future / whole
-            now = future @ self.move.T
-            after[:live] = now / now.sum(1, keepdims=True)
+        # From here on by state, then by token in the order of the steps.
+        ahead, after = np.ascontiguousarray(ahead[order].T), np.ascontiguousarray(after[order].T)
+        before, future = np.empty_like(emitted), np.empty_like(emitted)
+        move = np.ascontiguousarray(self.move.T)
+        bounds = list(zip(steps[:-1], steps[1:], strict=True))
+        for a, b in bounds:
+            before[:, a:b] = ahead[:, : b - a]
+            now = move @ before[:, a:b]
+            now *= emitted[:, a:b]
+            now /= now.sum(0)
+            ahead[:, : b - a] = now
+        for a, b in reversed(bounds):
+            np.multiply(emitted[:, a:b], after[:, : b - a], out=future[:, a:b])
+            now = self.move @ future[:, a:b]
+            now /= now.sum(0)
+            after[:, : b - a] = now
+        state = move @ before
+        state *= future
+        whole = state.sum(0)
+        state /= whole
+        before /= whole
+        moves = before @ future.T
         heads = np.empty((len(order), states))
-        heads[order] = after
+        heads[order] = after.T
         heads = heads[first_block[:-1][count > 0]] * self.start
         starts = (heads / heads.sum(1, keepdims=True)).sum(0) if len(heads) else np.zeros(states)
-        emitted = [np.bincount(classes, state[:, s], n_classes) for s in range(states)]
-        return np.concatenate([starts, (moves * self.move).ravel(), *emitted]), float(likelihood.sum())
+        by_class = [np.bincount(classes, state[s], n_classes) for s in range(states)]
+        return np.concatenate([starts, (moves * self.move).ravel(), *by_class]), float(likelihood.sum())
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -242,21 +259,57 @@ def learn_vocabulary(counts: DataFrame, texts: int, frequent: int = FREQUENT) ->
     return Vocabulary(top["hash"].to_numpy(), top["count"].to_numpy(), total, words, tokens, distinct, texts)
 
 
+def token_classes(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The ``classes`` of each text's tokens, as numbers of the smallest type that holds them all."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = np.min_scalar_type(shared.value.classes)
+        for part in text_slices(batches):
+            classes, firsts = shared.value.token_classes(Words.of(part.column("text")))
+            stored = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(firsts.astype(np.int64) * kind.itemsize), pa.py_buffer(classes.astype(kind))])
+            yield pa.RecordBatch.from_arrays([stored.cast(pa.binary())], names=["classes"])
+
+    return texts.select("text").mapInArrow(run, "classes binary")
+
+
 def train_round(texts: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel) -> tuple[HiddenMarkovModel, float]:
     """One Baum-Welch round over all ``texts``: (next model, log-likelihood in the given one)."""
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in text_slices(batches, size=SLICE_TOKENS):
+            yield shared.value.token_classes(Words.of(part.column("text")))
+
+    return _round(texts, tokens, model)
+
+
+def train_on_classes(stored: DataFrame, model: HiddenMarkovModel) -> tuple[HiddenMarkovModel, float]:
+    """The same over texts given by the ``classes`` of their tokens."""
+    kind = np.min_scalar_type(model.emit.shape[1])
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in text_slices(batches, "classes", SLICE_TOKENS * kind.itemsize):
+            data, offsets = column_bytes(part.column("classes"))
+            yield data.view(kind), offsets // kind.itemsize
+
+    return _round(stored, tokens, model)
+
+
+def _round(rows: DataFrame, tokens: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]], model: HiddenMarkovModel) -> tuple[HiddenMarkovModel, float]:
+    """One round over ``rows``, from which ``tokens`` reads classes and first tokens of some texts at a time."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, old = shared.value
         total = None
-        for part in text_slices(batches):
-            counts = np.append(*old.expectation(*known.token_classes(Words.of(part.column("text")))))
+        for classes, firsts in tokens(batches):
+            counts = np.append(*shared.value.expectation(classes, firsts))
             total = counts if total is None else total + counts
         if total is not None:
             place = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], names=["place", "count"])
 
-    sums = texts.mapInArrow(run, "place long, count double").groupBy("place").agg(F.sum("count").alias("count")).toPandas()
+    sums = rows.mapInArrow(run, "place long, count double").groupBy("place").agg(F.sum("count").alias("count")).toPandas()
     states, classes = model.emit.shape
     counts = np.zeros(states + states * states + states * classes + 1)
     counts[sums["place"]] = sums["count"]
@@ -279,10 +332,12 @@ def train(
     for _ in range(sample_rounds):
         model, _ = train_round(sample, vocabulary, model)
     sample.unpersist()
+    # Words are looked up once, not in every round.
+    tokens = materialize(token_classes(texts, vocabulary), texts.sparkSession, "token-classes")
     before, now = -np.inf, -np.inf
     while before == -np.inf or now - before > settled * abs(now):
         before = now
-        model, now = train_round(texts.select("text"), vocabulary, model)
+        model, now = train_on_classes(tokens, model)
     return model
 
 

@@ -49,8 +49,8 @@ def kept_in_worker(key: object, make: Callable[[], object]) -> object:
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(bytes of all texts, offsets): text ``i`` is ``bytes[offsets[i]:offsets[i + 1]]``."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """(bytes of all texts, offsets): text ``i`` is ``bytes[offsets[i]:offsets[i + 1]]``. Binary values are taken as they are."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     if len(offsets) == 0 or offsets[-1] == offsets[0]:
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)

@@ -97,3 +97,15 @@ def test_empty_tables(spark):
     assert score_texts(none, some).count() == 0
     row = score_texts(some, none).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and row.score <= 0
+
+
+def test_rounds_over_all_texts_read_no_words_again(spark, monkeypatch):
+    texts = spark.createDataFrame([(i, f"a{i % 7} b c{i % 3}" if i % 10 else None) for i in range(60)], "id long, text string")
+    vocabulary = learn_vocabulary(count_words(texts), 60)
+    seen, one_round = [], hidden_markov.train_on_classes
+    monkeypatch.setattr(hidden_markov, "train_on_classes", lambda tokens, model: (seen.append(tokens), one_round(tokens, model))[1])
+    train(texts, vocabulary, states=2, sample_texts=5, sample_rounds=1)
+    assert len(seen) > 2 and all(tokens.columns == ["classes"] and tokens.inputFiles() for tokens in seen[1:])
+    classes, firsts = vocabulary.token_classes(Words.of(pa.array([r.text for r in texts.collect()])))
+    stored = b"".join(r.classes for r in seen[1].collect())
+    assert sorted(np.frombuffer(stored, np.min_scalar_type(vocabulary.classes))) == sorted(classes) and len(classes) == firsts[-1]
