@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +139,14 @@ def test_only_the_lighter_sibling_is_counted():
     assert boosting.counted_nodes(tree, 1).tolist() == [1]
     # Node 2 is a leaf, so only node 1 has children.
     assert boosting.counted_nodes(tree, 2).tolist() == [4]
+
+
+def test_fitting_spares_the_workers_collections_of_loaded_libraries(spark, run):
+    boosting.fit(md.read_vectors(spark, f"{run[2]}/train_vectors"), CONFIG, rounds=1)
+
+    # Waits, so that all tasks run at once and each has a worker of its own.
+    def frozen(_):
+        time.sleep(0.5)
+        return [gc.get_freeze_count()]
+
+    assert any(spark.sparkContext.parallelize(range(8), 8).mapPartitions(frozen).collect())
